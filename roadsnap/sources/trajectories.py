@@ -123,10 +123,12 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def explode_parsed(parsed: DataFrame) -> DataFrame:
     """One row per point of every readable parsed line."""
-    # A rejected line has null `pts`, which explodes to nothing: no filter
-    # is needed, so the parse is not repeated in a pushed-down predicate.
+    # A rejected line has null `pts`. The outer explode keeps it as one row
+    # with a null position, dropped after the generator: an inner explode
+    # would make Catalyst infer `size(pts) > 0` below it and parse twice.
     return (
-        parsed.select("line_id", "batch", "traj_id", F.posexplode("pts").alias("pos", "p"))
+        parsed.select("line_id", "batch", "traj_id", F.posexplode_outer("pts").alias("pos", "p"))
+        .where(F.col("pos").isNotNull())
         .select(
             "line_id",
             "batch",
