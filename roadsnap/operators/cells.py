@@ -352,7 +352,7 @@ def _kth_smallest(values: DataFrame, k_col: str, group: str = "pid", v: str = "v
         )
         state = materialize(state, "kth-state")
     settled = state.where(F.col("lo") == F.col("hi")).select(group, F.col("lo").alias("m"))
-    band = values.join(
+    band = values.drop(k_col).join(
         state.where(F.col("lo") < F.col("hi")).select(group, "lo", "hi", "below", k_col), group
     ).where((F.col(v) >= F.col("lo")) & (F.col(v) <= F.col("hi")))
     w = Window.partitionBy(group).orderBy(v)

@@ -183,7 +183,8 @@ def replicate(points: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
-    copied = points.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(k))).cast("int"))
+    copied = points.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    copied = copied.withColumn("copy", F.col("copy").cast("int"))
     new_traj = F.concat(F.col("traj_id"), F.lit("#"), F.col("copy").cast("string"))
     return copied.select(
         "copy",
