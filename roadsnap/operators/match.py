@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsnap.operators.assign import assign_points
+from roadsnap.operators.assign import assign_points, assign_rects
 from roadsnap.operators.nearest import (
     EUCLIDEAN,
     Metric,
@@ -53,9 +53,17 @@ def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
     (outside every cell, or only in cells without nodes) are absent.
     """
     keep = keep or list(dict.fromkeys([*group_key]))
-    copies = point_copies(points, cells, keep)
+    # Bounding box of the nodes of every widened cell: the candidate region
+    # of its point copies; copies in cells without nodes drop out here.
+    region = (
+        assign_points(nodes.select("node_id", "lon", "lat"), cells, x="lon", y="lat")
+        .groupBy("pid")
+        .agg(F.min("lon").alias("_rx0"), F.min("lat").alias("_ry0"),
+             F.max("lon").alias("_rx1"), F.max("lat").alias("_ry1"))
+    )
+    copies = point_copies(points, cells, keep).join(region, "pid")
     found = nearest(copies, node_targets(nodes, metric), rect=("x0", "y0", "x1", "y1"),
-                    metric=metric)
+                    region=("_rx0", "_ry0", "_rx1", "_ry1"), metric=metric)
     return closest(found, list(group_key), ["node_id"])
 
 
@@ -66,8 +74,18 @@ def match_edges(points: DataFrame, edges: DataFrame, cells: DataFrame,
     Columns: group_key, edge_id, node_id (src when the foot point is in the
     first half of the segment, else dst), px, py (foot point), distance.
     """
-    copies = point_copies(points, cells, list(group_key))
-    found = nearest(copies, segment_targets(edges), rect=("x0", "y0", "x1", "y1"))
+    seg = edges.select(
+        F.least("ax", "bx").alias("_sx0"), F.least("ay", "by_").alias("_sy0"),
+        F.greatest("ax", "bx").alias("_sx1"), F.greatest("ay", "by_").alias("_sy1"))
+    region = (
+        assign_rects(seg, cells, F.col("_sx0"), F.col("_sy0"), F.col("_sx1"), F.col("_sy1"))
+        .groupBy("pid")
+        .agg(F.min("_sx0").alias("_rx0"), F.min("_sy0").alias("_ry0"),
+             F.max("_sx1").alias("_rx1"), F.max("_sy1").alias("_ry1"))
+    )
+    copies = point_copies(points, cells, list(group_key)).join(region, "pid")
+    found = nearest(copies, segment_targets(edges), rect=("x0", "y0", "x1", "y1"),
+                    region=("_rx0", "_ry0", "_rx1", "_ry1"))
     out = closest(found, list(group_key), ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
     return out.select(*group_key, "edge_id", "node_id", "px", "py", "distance")
 

@@ -128,31 +128,26 @@ def make_grid(extent, count: int, per_cell: float) -> Grid:
 PILOT_CELLS = 128
 
 
-def adaptive_grid(probes: DataFrame, targets: "Targets", extent, count: int, per_cell: float,
-                  x: str, y: str) -> Grid:
-    """Grid whose cells hold about `per_cell` targets where the probes are.
-
-    Targets and probes are counted on a coarse pilot grid (two small
-    aggregations); the mean number of targets per pilot cell as seen by a
-    probe gives the local density, and the cell size is scaled so that a
-    cell near a typical probe holds `per_cell` targets. Sparse regions then
-    simply need more rings.
+def adaptive_grid(targets: "Targets", extent, count: int, per_cell: float) -> Grid:
+    """Grid whose cells hold about `per_cell` targets where targets are dense.
+
+    Targets are counted on a coarse pilot grid (one small aggregation); the
+    mean number of targets per pilot cell as seen from a target (sum of
+    squared counts over sum of counts) gives the density of the crowded
+    areas, where probes also crowd, and the cell size is scaled so that such
+    a cell holds `per_cell` targets. Sparse regions simply need more rings.
     """
     pilot = make_grid(extent, PILOT_CELLS * PILOT_CELLS, 1.0)
     bx0, by0 = targets.bbox[0], targets.bbox[1]
-    tcount = targets.df.groupBy(
-        pilot.cx(F.col(bx0)).alias("_px"), pilot.cy(F.col(by0)).alias("_py")
-    ).agg(F.count(F.lit(1)).alias("_t"))
-    pcount = probes.groupBy(
-        pilot.cx(F.col(x)).alias("_px"), pilot.cy(F.col(y)).alias("_py")
-    ).agg(F.count(F.lit(1)).alias("_p"))
-    r = pcount.join(tcount, ["_px", "_py"], "left").agg(
-        F.sum(F.col("_p") * F.coalesce(F.col("_t"), F.lit(0))).alias("pt"),
-        F.sum("_p").alias("p"),
-    ).first()
-    if not r["p"] or not r["pt"]:
+    r = (
+        targets.df.groupBy(pilot.cx(F.col(bx0)).alias("_px"), pilot.cy(F.col(by0)).alias("_py"))
+        .agg(F.count(F.lit(1)).alias("_t"))
+        .agg(F.sum(F.col("_t") * F.col("_t")).alias("tt"), F.sum("_t").alias("t"))
+        .first()
+    )
+    if not r["t"]:
         return make_grid(extent, count, per_cell)
-    seen = r["pt"] / r["p"]
+    seen = r["tt"] / r["t"]
     pilot_area = pilot.gw * pilot.gh
     cell_area = pilot_area * per_cell / seen
     total_area = max(pilot_area * pilot.nx * pilot.ny, 1e-300)
@@ -244,13 +239,17 @@ def nearest(
     x: str = "x",
     y: str = "y",
     rect: tuple[str, str, str, str] | None = None,
+    region: tuple[str, str, str, str] | None = None,
     metric: Metric = EUCLIDEAN,
     per_cell: float = 4.0,
 ) -> DataFrame:
     """For every probe row, the nearest target (ties by `targets.order`).
 
     With `rect`, a probe's candidates are only targets satisfying
-    `targets.within` for the rectangle in those probe columns. Returns the
+    `targets.within` for the rectangle in those probe columns. `region`
+    names probe columns of a rectangle known to contain every candidate of
+    the probe (for instance the bounding box of the targets of its cell);
+    the search then stops as soon as that region is covered. Returns the
     probe columns plus `distance`, the order and payload columns. Probes
     without any candidate are absent.
     """
@@ -269,7 +268,7 @@ def nearest(
             empty = empty.withColumn(c, F.lit(None))
         return empty
     extent = (ext["x0"], ext["y0"], ext["x1"], ext["y1"])
-    g = adaptive_grid(probes, targets, extent, ext["n"], per_cell, x, y)
+    g = adaptive_grid(targets, extent, ext["n"], per_cell)
 
     # Targets keyed by every grid cell their bounding box overlaps.
     tcells = targets.df.withColumn(
@@ -280,8 +279,9 @@ def nearest(
         print("targets", g, time.time() - _t0)
 
     px, py = F.col(x), F.col(y)
-    if rect:
-        r0, r1, r2, r3 = (F.col(c) for c in rect)
+    bounded = region or rect
+    if bounded:
+        r0, r1, r2, r3 = (F.col(c) for c in bounded)
         qx0, qy0 = F.greatest(r0, F.lit(g.gx0)), F.greatest(r1, F.lit(g.gy0))
         qx1, qy1 = F.least(r2, F.lit(g.gx1)), F.least(r3, F.lit(g.gy1))
     else:
@@ -296,7 +296,9 @@ def nearest(
         g.cx(F.col("_qx0")).alias("_qlx"), g.cx(F.col("_qx1")).alias("_qhx"),
         g.cy(F.col("_qy0")).alias("_qly"), g.cy(F.col("_qy1")).alias("_qhy"),
     )
-    state_cols = p.columns
+    # A compact id per probe (added below, after spreading the probes):
+    # every round groups candidates by this one long instead of by all
+    # probe columns.
     # Spread the probes before the candidate join: when the target side is
     # broadcast, the join and the partial aggregation run where the probes
     # are, and a few large input files must not mean a few tasks.
@@ -304,6 +306,8 @@ def nearest(
     want = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if p.rdd.getNumPartitions() < want:
         p = p.repartition(want)
+    p = p.withColumn("_pk", F.monotonically_increasing_id())
+    state_cols = p.columns
 
     def candidates(joined: DataFrame) -> Column:
         m = targets.measure(px, py)
@@ -316,7 +320,8 @@ def nearest(
 
     def best_of(joined: DataFrame, keep: list[str], prev: str | None) -> DataFrame:
         agg = F.min(candidates(joined)).alias("_new")
-        out = joined.groupBy(*keep).agg(agg)
+        carried = [F.first(c).alias(c) for c in keep if c != "_pk"]
+        out = joined.groupBy("_pk").agg(agg, *carried)
         if prev:
             return out.withColumn("_best", F.least(F.col(prev), F.col("_new"))).drop("_new", prev)
         return out.withColumnRenamed("_new", "_best")
@@ -334,7 +339,11 @@ def nearest(
 
     finished: list[DataFrame] = []
     while True:
-        state = _settle(state, g, metric, targets.is_point, x, y)
+        # The strip bound needs every candidate inside the candidate region:
+        # true for point targets, and for any target when the region is the
+        # targets' own extent or a given region.
+        strips = targets.is_point or region is not None or rect is None
+        state = _settle(state, g, metric, strips, x, y)
         state = materialize(state, "ring-state")
         finished.append(state.where("_done"))
         pending = state.where(~F.col("_done")).drop("_done")
