@@ -10,7 +10,7 @@ _FIELDS = r"""
 WITH base AS (
   SELECT line_id, batch, file, value,
          list_transform(string_split(regexp_replace(value, '^\s+|\s+$', '', 'g'), ','),
-                        s -> regexp_replace(s, '^\s+|\s+$', '', 'g')) AS raw
+                        lambda s: regexp_replace(s, '^\s+|\s+$', '', 'g')) AS raw
   FROM track_lines
 ), fields AS (
   SELECT line_id, batch, file, value,
@@ -31,7 +31,7 @@ WITH base AS (
 ), points AS (
   SELECT line_id, batch, traj_id, CAST(seq AS INTEGER) AS seq,
          traj_id || '_' || CAST(seq AS VARCHAR) AS point_id,
-         CAST(xs AS DOUBLE) AS x, CAST(ys AS DOUBLE) AS y, CAST(ts AS BIGINT) AS time
+         TRY_CAST(xs AS DOUBLE) AS x, TRY_CAST(ys AS DOUBLE) AS y, TRY_CAST(ts AS BIGINT) AS time
   FROM pts WHERE line_id NOT IN (SELECT line_id FROM bad)
 )
 """
@@ -121,8 +121,8 @@ QUADTREE_CELLS_SQL = _FIELDS + """
   SELECT d, ix >> (12 - d) AS cx, iy >> (12 - d) AS cy, count(*) AS n
   FROM cells, range(0, 13) r(d) GROUP BY ALL
 ), kids AS (
-  SELECT o.d + 1 AS d, o.cx * 2 + k.bx AS cx, o.cy * 2 + k.by AS cy
-  FROM levels o, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) k(bx, by)
+  SELECT o.d + 1 AS d, o.cx * 2 + k.kx AS cx, o.cy * 2 + k.ky AS cy
+  FROM levels o, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) k(kx, ky)
   WHERE o.n > 500 AND o.d < 12
 ), leaves AS (
   SELECT k.d, k.cx, k.cy FROM kids k LEFT JOIN levels l USING (d, cx, cy)
@@ -138,7 +138,7 @@ QUADTREE_CELLS_SQL = _FIELDS + """
   FROM leaves
 )
 SELECT CASE WHEN d = 0 THEN 'r' ELSE 'r' || list_aggregate(list_transform(range(1, d + 1),
-         l -> '-' || CASE ((cx >> (d - l)) % 2) * 2 + ((cy >> (d - l)) % 2)
+         lambda l: '-' || CASE ((cx >> (d - l)) % 2) * 2 + ((cy >> (d - l)) % 2)
                        WHEN 1 THEN 'nw' WHEN 3 THEN 'ne' WHEN 0 THEN 'sw' ELSE 'se' END),
          'string_agg', '') END AS pid,
        CAST(d AS INTEGER) AS depth, min_x, min_y, max_x, max_y,
@@ -198,7 +198,7 @@ FROM per_row r LEFT JOIN per_fix f USING (device_id)
 READ_MATCH_RESULTS_SQL = r"""
 WITH f AS (
   SELECT run, line_id,
-         list_transform(string_split(value, ','), s -> regexp_replace(s, '^\s+|\s+$', '', 'g')) AS f
+         list_transform(string_split(value, ','), lambda s: regexp_replace(s, '^\s+|\s+$', '', 'g')) AS f
   FROM result_lines
 ), ok AS (
   SELECT run, line_id, f[1] AS point_id, CAST(f[2] AS BIGINT) AS node_id,
