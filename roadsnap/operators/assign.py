@@ -136,3 +136,38 @@ def assign_rects(rects: DataFrame, cells: DataFrame, ax0: Column, ay0: Column, a
     return joined.where(overlap & (F.col("_bx") == ref_x) & (F.col("_by") == ref_y)).drop(
         "_bx", "_by", "_rx0", "_ry0", "_rx1", "_ry1"
     )
+
+
+def containing_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y",
+                     cell_cols: list[str] | None = None, name: str = "_cells") -> DataFrame:
+    """Every point row with the array of widened cells containing it.
+
+    The same closed test as `assign_points`, but the cells of a bucket are
+    gathered into one array per bucket, so a point row stays one row: a
+    caller that only needs to test the containing cells (and explodes the
+    array for the rare rows that need one row per cell) saves the copies.
+    Point rows in no widened cell are absent.
+    """
+    cell_cols = cell_cols or ["pid", "x0", "y0", "x1", "y1"]
+    for needed in ("x0", "y0", "x1", "y1"):
+        if needed not in cell_cols:
+            cell_cols = [*cell_cols, needed]
+    g, n = bucket_grid(cells)
+    ex = exploded_cells(cells, g, cell_cols)
+    ex_rows = ex.count() if n else 0
+    per_bucket = ex.groupBy("_bx", "_by").agg(
+        F.collect_list(F.struct(*cell_cols)).alias("_bucket_cells"))
+    px, py = F.col(x), F.col(y)
+    inside = (
+        (px >= F.lit(g.x0)) & (px <= F.lit(g.x1)) & (py >= F.lit(g.y0)) & (py <= F.lit(g.y1))
+    )
+    keyed = points.where(inside).withColumn("_bx", g.clamp_x(g.bx(px))).withColumn(
+        "_by", g.clamp_y(g.by(py))
+    )
+    joined = keyed.join(_maybe_broadcast(per_bucket, ex_rows), on=["_bx", "_by"], how="inner")
+    held = F.filter(
+        "_bucket_cells",
+        lambda c: (px >= c["x0"]) & (px <= c["x1"]) & (py >= c["y0"]) & (py <= c["y1"]),
+    )
+    out = joined.withColumn(name, held).drop("_bx", "_by", "_bucket_cells")
+    return out.where(F.size(name) > 0)

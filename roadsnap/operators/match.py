@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsnap.operators.assign import assign_points, assign_rects
+from roadsnap.session import materialize
+from roadsnap.operators.assign import assign_points, assign_rects, containing_cells
 from roadsnap.operators.nearest import (
     EUCLIDEAN,
     Metric,
@@ -44,6 +45,39 @@ def point_copies(points: DataFrame, cells: DataFrame, keep: list[str]) -> DataFr
     return assign_points(points.select(*keep, "x", "y"), cells)
 
 
+def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
+                extent: DataFrame, targets, metric: Metric,
+                order: list[str], payload: list[str]) -> DataFrame:
+    """Nearest candidate per point row under the partitioned rule.
+
+    First the unrestricted nearest target of every point row (exact ring
+    search). When some widened cell holding the point also holds that
+    target (`shared`), it is the best candidate of the row: nothing nearer
+    exists at all. That is the case for nearly every row (always when the
+    point is inside a cell and the target within ext of it), so only the
+    remaining rows are copied to each of their widened cells and searched
+    among the targets of that cell. `extent` gives per cell pid the bounding
+    box of its targets: copies in cells without targets drop out there.
+    """
+    rows = points.select(*keep, "x", "y")
+    free = nearest(rows, targets(True), metric=metric)
+    held = containing_cells(free, cells).withColumn("_ok", F.exists("_cells", shared))
+    held = materialize(held, "held")
+    out_cols = [*keep, "distance", *order, *payload]
+    done = held.where("_ok").select(*out_cols)
+    rest = (
+        held.where(~F.col("_ok"))
+        .select(*keep, "x", "y", F.explode("_cells").alias("_c"))
+        .select(*keep, "x", "y", "_c.*")
+        .join(extent, "pid")
+    )
+    if rest.limit(1).count() == 0:
+        return done
+    found = nearest(rest, targets(False), rect=("x0", "y0", "x1", "y1"),
+                    region=("_rx0", "_ry0", "_rx1", "_ry1"), metric=metric)
+    return done.unionByName(found.select(*out_cols))
+
+
 def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
                 group_key: tuple[str, ...] = ("batch", "point_id"),
                 metric: Metric = EUCLIDEAN, keep: list[str] | None = None) -> DataFrame:
@@ -55,15 +89,20 @@ def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
     keep = keep or list(dict.fromkeys([*group_key]))
     # Bounding box of the nodes of every widened cell: the candidate region
     # of its point copies; copies in cells without nodes drop out here.
-    region = (
+    extent = (
         assign_points(nodes.select("node_id", "lon", "lat"), cells, x="lon", y="lat")
         .groupBy("pid")
         .agg(F.min("lon").alias("_rx0"), F.min("lat").alias("_ry0"),
              F.max("lon").alias("_rx1"), F.max("lat").alias("_ry1"))
     )
-    copies = point_copies(points, cells, keep).join(region, "pid")
-    found = nearest(copies, node_targets(nodes, metric), rect=("x0", "y0", "x1", "y1"),
-                    region=("_rx0", "_ry0", "_rx1", "_ry1"), metric=metric)
+
+    def shared(c):
+        return ((F.col("lon") >= c["x0"]) & (F.col("lon") <= c["x1"])
+                & (F.col("lat") >= c["y0"]) & (F.col("lat") <= c["y1"]))
+
+    found = _restricted(points, cells, keep, shared, extent,
+                        lambda pos: node_targets(nodes, metric, with_position=pos),
+                        metric, ["node_id"], [])
     return closest(found, list(group_key), ["node_id"])
 
 
@@ -77,16 +116,22 @@ def match_edges(points: DataFrame, edges: DataFrame, cells: DataFrame,
     seg = edges.select(
         F.least("ax", "bx").alias("_sx0"), F.least("ay", "by_").alias("_sy0"),
         F.greatest("ax", "bx").alias("_sx1"), F.greatest("ay", "by_").alias("_sy1"))
-    region = (
+    extent = (
         assign_rects(seg, cells, F.col("_sx0"), F.col("_sy0"), F.col("_sx1"), F.col("_sy1"))
         .groupBy("pid")
         .agg(F.min("_sx0").alias("_rx0"), F.min("_sy0").alias("_ry0"),
              F.max("_sx1").alias("_rx1"), F.max("_sy1").alias("_ry1"))
     )
-    copies = point_copies(points, cells, list(group_key)).join(region, "pid")
-    found = nearest(copies, segment_targets(edges), rect=("x0", "y0", "x1", "y1"),
-                    region=("_rx0", "_ry0", "_rx1", "_ry1"))
-    out = closest(found, list(group_key), ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
+
+    def shared(c):
+        return ((F.col("_sx0") <= c["x1"]) & (F.col("_sx1") >= c["x0"])
+                & (F.col("_sy0") <= c["y1"]) & (F.col("_sy1") >= c["y0"]))
+
+    keep = list(group_key)
+    found = _restricted(points, cells, keep, shared, extent,
+                        lambda box: segment_targets(edges, with_box=box), EUCLIDEAN,
+                        ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
+    out = closest(found, keep, ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
     return out.select(*group_key, "edge_id", "node_id", "px", "py", "distance")
 
 

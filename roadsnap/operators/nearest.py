@@ -161,14 +161,19 @@ class Targets:
     df        target rows
     bbox      (x0, y0, x1, y1) column names of each target's bounding box
               (the same column twice for a point target)
-    measure   (x, y) -> dict of output column -> expression over the joined
-              row; must contain 'distance'
+    measure   (x, y, t) -> dict of output column -> expression over the
+              target fields `t(name)`; must contain 'distance'
     order     tie-break columns after distance (smallest wins)
     payload   further target columns returned with the winner
-    within    (rx0, ry0, rx1, ry1) -> condition for a target to be a
+    within    (rx0, ry0, rx1, ry1, t) -> condition for a target to be a
               candidate of a probe restricted to that rectangle
+
+`t` maps a target column name to a Column: `F.col` on a joined row, or a
+field of the lambda variable when targets are held in an array.
     is_point  targets are points (tighter lower bound from the candidate
               region's strips)
+    prepare   (x, y, t) -> dict of helper fields computed once per candidate
+              before `measure`, which reads them through `t`
     """
 
     df: DataFrame
@@ -178,43 +183,57 @@ class Targets:
     payload: list[str]
     within: Callable[[Column, Column, Column, Column], Column]
     is_point: bool
+    prepare: Callable[..., dict[str, Column]] | None = None
 
 
-def node_targets(nodes: DataFrame, metric: Metric = EUCLIDEAN) -> Targets:
-    """Road nodes (node_id, lon, lat) as targets; ties to the smallest id."""
+def node_targets(nodes: DataFrame, metric: Metric = EUCLIDEAN,
+                 with_position: bool = False) -> Targets:
+    """Road nodes (node_id, lon, lat) as targets; ties to the smallest id.
+    With `with_position` the winner's lon and lat are returned as well."""
     return Targets(
         df=nodes.select("node_id", "lon", "lat"),
         bbox=("lon", "lat", "lon", "lat"),
-        measure=lambda x, y: {"distance": metric.dist(x, y, F.col("lon"), F.col("lat"))},
+        measure=lambda x, y, t: {"distance": metric.dist(x, y, t("lon"), t("lat"))},
         order=["node_id"],
-        payload=[],
-        within=lambda rx0, ry0, rx1, ry1: (F.col("lon") >= rx0) & (F.col("lon") <= rx1)
-        & (F.col("lat") >= ry0) & (F.col("lat") <= ry1),
+        payload=["lon", "lat"] if with_position else [],
+        within=lambda rx0, ry0, rx1, ry1, t: (t("lon") >= rx0) & (t("lon") <= rx1)
+        & (t("lat") >= ry0) & (t("lat") <= ry1),
         is_point=True,
     )
 
 
-def segment_measure(x: Column, y: Column) -> dict[str, Column]:
-    """Projection of (x, y) on segment a-b: foot point, distance, nearer node."""
-    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by_")
+def segment_fraction(x: Column, y: Column, t: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Position of the foot point of (x, y) along segment a-b, in [0, 1]."""
+    ax, ay, bx, by = t("ax"), t("ay"), t("bx"), t("by_")
     vx, vy = bx - ax, by - ay
     len2 = vx * vx + vy * vy
-    raw_t = ((x - ax) * vx + (y - ay) * vy) / len2
-    t = F.when(len2 == 0, F.lit(0.0)).otherwise(F.least(F.greatest(raw_t, F.lit(0.0)), F.lit(1.0)))
-    px = ax + t * vx
-    py = ay + t * vy
+    raw_f = ((x - ax) * vx + (y - ay) * vy) / len2
+    f = F.when(len2 == 0, F.lit(0.0)).otherwise(F.least(F.greatest(raw_f, F.lit(0.0)), F.lit(1.0)))
+    return {"_f": f}
+
+
+def segment_measure(x: Column, y: Column, t: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Projection of (x, y) on segment a-b: foot point, distance, nearer node.
+    Reads the fraction `_f` of `segment_fraction`."""
+    ax, ay, bx, by = t("ax"), t("ay"), t("bx"), t("by_")
+    vx, vy = bx - ax, by - ay
+    f = t("_f")
+    px = ax + f * vx
+    py = ay + f * vy
     dx, dy = x - px, y - py
     return {
         "distance": F.sqrt(dx * dx + dy * dy),
         "px": px,
         "py": py,
-        "node_id": F.when(t <= 0.5, F.col("src_id")).otherwise(F.col("dst_id")),
+        "node_id": F.when(f <= 0.5, t("src_id")).otherwise(t("dst_id")),
     }
 
 
-def segment_targets(edges: DataFrame) -> Targets:
+def segment_targets(edges: DataFrame, with_box: bool = False) -> Targets:
     """Road segments as targets; a segment is a candidate of a rectangle
-    when its bounding box touches it; ties to the smallest (way_id, seq)."""
+    when its bounding box touches it; ties to the smallest (way_id, seq).
+    With `with_box` the winner's bounding box (_sx0, _sy0, _sx1, _sy1) is
+    returned as well."""
     df = edges.select(
         "way_id", "seq", "edge_id", "src_id", "dst_id", "ax", "ay", "bx", "by_",
         F.least("ax", "bx").alias("_sx0"), F.least("ay", "by_").alias("_sy0"),
@@ -224,10 +243,12 @@ def segment_targets(edges: DataFrame) -> Targets:
         df=df,
         bbox=("_sx0", "_sy0", "_sx1", "_sy1"),
         measure=segment_measure,
+        prepare=segment_fraction,
         order=["way_id", "seq"],
-        payload=["edge_id", "node_id", "px", "py"],
-        within=lambda rx0, ry0, rx1, ry1: (F.col("_sx0") <= rx1) & (F.col("_sx1") >= rx0)
-        & (F.col("_sy0") <= ry1) & (F.col("_sy1") >= ry0),
+        payload=["edge_id", "node_id", "px", "py",
+                 *(["_sx0", "_sy0", "_sx1", "_sy1"] if with_box else [])],
+        within=lambda rx0, ry0, rx1, ry1, t: (t("_sx0") <= rx1) & (t("_sx1") >= rx0)
+        & (t("_sy0") <= ry1) & (t("_sy1") >= ry0),
         is_point=False,
     )
 
@@ -309,16 +330,22 @@ def nearest(
     p = p.withColumn("_pk", F.monotonically_increasing_id())
     state_cols = p.columns
 
-    def candidates(joined: DataFrame) -> Column:
-        m = targets.measure(px, py)
+    def candidate(t: Callable[[str], Column]) -> Column:
+        m = targets.measure(px, py, t)
         fields = [m["distance"].alias("distance")]
-        fields += [F.col(c).alias(c) for c in targets.order]
-        fields += [(m[c] if c in m else F.col(c)).alias(c)
+        fields += [t(c).alias(c) for c in targets.order]
+        fields += [(m[c] if c in m else t(c)).alias(c)
                    for c in targets.payload if c not in targets.order]
-        ok = targets.within(*(F.col(c) for c in rect)) if rect else F.lit(True)
-        return F.when(F.col("_tcx").isNotNull() & ok, F.struct(*fields))
+        return F.struct(*fields)
+
+    def candidates(joined: DataFrame) -> Column:
+        ok = targets.within(*(F.col(c) for c in rect), F.col) if rect else F.lit(True)
+        return F.when(F.col("_tcx").isNotNull() & ok, candidate(F.col))
 
     def best_of(joined: DataFrame, keep: list[str], prev: str | None) -> DataFrame:
+        if targets.prepare:
+            extra = targets.prepare(px, py, F.col)
+            joined = joined.select("*", *[v.alias(k) for k, v in extra.items()])
         agg = F.min(candidates(joined)).alias("_new")
         carried = [F.first(c).alias(c) for c in keep if c != "_pk"]
         out = joined.groupBy("_pk").agg(agg, *carried)
@@ -326,16 +353,36 @@ def nearest(
             return out.withColumn("_best", F.least(F.col(prev), F.col("_new"))).drop("_new", prev)
         return out.withColumnRenamed("_new", "_best")
 
-    # Round 1: targets copied to the 3 x 3 neighbourhood of their cell meet
-    # each probe on its own cell.
+    # Round 1: the targets of the 3 x 3 cells around every grid cell are
+    # gathered into one array per cell (a small aggregation over targets);
+    # each probe meets the array of its own cell in an equi-join and takes
+    # the least candidate with array functions, so the probes stay one row
+    # each and need no shuffle for an aggregation.
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    tfields = [c for c in targets.df.columns]
     t9 = tcells.withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
-    t9 = t9.withColumn("_kx", F.col("_tcx") + F.col("_dx")).withColumn(
-        "_ky", F.col("_tcy") + F.col("_dy")).drop("_dx", "_dy")
-    joined = p.join(
-        t9, (F.col("_hx") == F.col("_kx")) & (F.col("_hy") == F.col("_ky")), "left"
+    hood = (
+        t9.groupBy((F.col("_tcx") + F.col("_dx")).alias("_kx"),
+                   (F.col("_tcy") + F.col("_dy")).alias("_ky"))
+        .agg(F.array_distinct(F.collect_list(F.struct(*tfields))).alias("_cand"))
     )
-    state = best_of(joined, state_cols, None).withColumn("_R", F.lit(1))
+    hood = materialize(hood, "ring-hood")
+    joined = p.join(hood, (F.col("_hx") == F.col("_kx")) & (F.col("_hy") == F.col("_ky")), "left")
+    cand = F.col("_cand")
+    if rect:
+        rc = [F.col(c) for c in rect]
+        cand = F.filter(cand, lambda e: targets.within(*rc, lambda n: e[n]))
+    if targets.prepare:
+        fields = list(tfields)
+
+        def widen(e):
+            extra = targets.prepare(px, py, lambda n: e[n])
+            return F.struct(*[e[n].alias(n) for n in fields],
+                            *[v.alias(k) for k, v in extra.items()])
+
+        cand = F.transform(cand, widen)
+    best = F.array_min(F.transform(cand, lambda e: candidate(lambda n: e[n])))
+    state = joined.select(*state_cols, best.alias("_best"), F.lit(1).alias("_R"))
 
     finished: list[DataFrame] = []
     while True:

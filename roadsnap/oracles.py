@@ -14,6 +14,7 @@ from roadsnap.plans.sql import (
     EXPLODE_POINTS_SQL,
     FIX_QUALITY_REPORT_SQL,
     MATCH_EXHAUSTIVE_SQL,
+    MATCH_NODE_SQL,
     PARSE_OSM_NODES_SQL,
     QUADTREE_CELLS_SQL,
     QUARANTINE_FIXES_SQL,
@@ -31,6 +32,7 @@ ORACLE_SQL = {
     "parse_osm_nodes": PARSE_OSM_NODES_SQL,
     "quadtree_cells": QUADTREE_CELLS_SQL,
     "match_exhaustive": MATCH_EXHAUSTIVE_SQL,
+    "match_node": MATCH_NODE_SQL,
     "clean_fixes": CLEAN_FIXES_SQL,
     "quarantine_fixes": QUARANTINE_FIXES_SQL,
     "fix_quality_report": FIX_QUALITY_REPORT_SQL,

@@ -112,7 +112,7 @@ FROM pairs GROUP BY point_id
 
 # Widened quadtree leaves by prefix counts (bounds, depth 12, capacity 500,
 # ext 0.01).
-QUADTREE_CELLS_SQL = _FIELDS + """
+_QUAD_CTES = """
 , cells AS (
   SELECT least(floor((x - 115.47) / (117.18 - 115.47) * 4096), 4095)::BIGINT AS ix,
          least(floor((y - 39.45) / (40.60 - 39.45) * 4096), 4095)::BIGINT AS iy
@@ -137,6 +137,9 @@ QUADTREE_CELLS_SQL = _FIELDS + """
          39.45::DOUBLE + (cy + 1) * (40.60::DOUBLE - 39.45::DOUBLE) / pow(2.0, d) AS max_y
   FROM leaves
 )
+"""
+
+_QUAD_SELECT = """
 SELECT CASE WHEN d = 0 THEN 'r' ELSE 'r' || list_aggregate(list_transform(range(1, d + 1),
          lambda l: '-' || CASE ((cx >> (d - l)) % 2) * 2 + ((cy >> (d - l)) % 2)
                        WHEN 1 THEN 'nw' WHEN 3 THEN 'ne' WHEN 0 THEN 'sw' ELSE 'se' END),
@@ -147,6 +150,9 @@ SELECT CASE WHEN d = 0 THEN 'r' ELSE 'r' || list_aggregate(list_transform(range(
 FROM rects
 """
 
+QUADTREE_CELLS_SQL = _FIELDS + _QUAD_CTES + _QUAD_SELECT
+
+
 _FIXES = """
 WITH fixes AS (
   SELECT fix_id,
@@ -211,3 +217,21 @@ WITH f AS (
 SELECT run, point_id, arg_max(node_id, line_id) AS node_id, arg_max(distance, line_id) AS distance
 FROM ok GROUP BY run, point_id
 """
+
+# Partitioned nearest node per (batch, point_id): candidates are the nodes
+# sharing a widened quadtree leaf (default parameters) with the point row;
+# ties to the smallest node id.
+MATCH_NODE_SQL = (
+    _FIELDS.rstrip().rstrip(")").rstrip() + "\n)," + _NODES.strip()[len("WITH"):]
+    + _QUAD_CTES + ", wide AS (" + _QUAD_SELECT + """)
+, pairs AS (
+  SELECT p.batch, p.point_id, n.node_id,
+         sqrt((p.x - n.lon) * (p.x - n.lon) + (p.y - n.lat) * (p.y - n.lat)) AS distance
+  FROM points p
+  JOIN wide w ON p.x >= w.x0 AND p.x <= w.x1 AND p.y >= w.y0 AND p.y <= w.y1
+  JOIN nodes n ON n.lon >= w.x0 AND n.lon <= w.x1 AND n.lat >= w.y0 AND n.lat <= w.y1
+)
+SELECT batch, point_id, arg_min(node_id, (distance, node_id)) AS node_id, min(distance) AS distance
+FROM pairs GROUP BY batch, point_id
+"""
+)
