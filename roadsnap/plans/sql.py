@@ -154,14 +154,21 @@ QUADTREE_CELLS_SQL = _FIELDS + _QUAD_CTES + _QUAD_SELECT
 
 
 _FIXES = """
-WITH fixes AS (
-  SELECT fix_id,
-         arg_min(device_id, received_at) AS device_id, arg_min(traj_id, received_at) AS traj_id,
-         arg_min(seq, received_at) AS seq, arg_min(x, received_at) AS x,
-         arg_min(y, received_at) AS y, arg_min(time, received_at) AS time,
-         arg_min(speed_kmh, received_at) AS speed_kmh, min(received_at) AS received_at,
-         count(*) AS deliveries, count(DISTINCT received_at) AS delivery_times
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY fix_id
+      ORDER BY received_at, device_id, traj_id, seq, x NULLS FIRST, y NULLS FIRST, time,
+               speed_kmh NULLS FIRST) AS rn
+    FROM gps_fixes)
+  WHERE rn = 1
+), counts AS (
+  SELECT fix_id, count(*) AS deliveries, count(DISTINCT received_at) AS delivery_times
   FROM gps_fixes GROUP BY fix_id
+), fixes AS (
+  SELECT f.fix_id, device_id, traj_id, seq, x, y, time, speed_kmh, received_at,
+         deliveries, delivery_times
+  FROM firsts f JOIN counts c ON f.fix_id = c.fix_id
 ), judged AS (
   SELECT *, CASE WHEN x IS NULL OR y IS NULL THEN 'no_position'
                  WHEN x = 0 AND y = 0 THEN 'zero'
