@@ -45,9 +45,20 @@ def point_copies(points: DataFrame, cells: DataFrame, keep: list[str]) -> DataFr
     return assign_points(points.select(*keep, "x", "y"), cells)
 
 
+def free_nearest_nodes(points: DataFrame, nodes: DataFrame, keep: list[str],
+                       metric: Metric = EUCLIDEAN) -> DataFrame:
+    """Nearest of all nodes for every point row, with the node's position:
+    keep, x, y, distance, node_id, lon, lat. It does not depend on the cells,
+    so one result serves every cell model, parameter setting and the
+    exhaustive benchmark (`closest` over it)."""
+    return nearest(points.select(*keep, "x", "y"),
+                   node_targets(nodes, metric, with_position=True), metric=metric)
+
+
 def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
                 extent: DataFrame, targets, metric: Metric,
-                order: list[str], payload: list[str]) -> DataFrame:
+                order: list[str], payload: list[str],
+                free: DataFrame | None = None) -> DataFrame:
     """Nearest candidate per point row under the partitioned rule.
 
     First the unrestricted nearest target of every point row (exact ring
@@ -59,8 +70,8 @@ def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
     among the targets of that cell. `extent` gives per cell pid the bounding
     box of its targets: copies in cells without targets drop out there.
     """
-    rows = points.select(*keep, "x", "y")
-    free = nearest(rows, targets(True), metric=metric)
+    if free is None:
+        free = nearest(points.select(*keep, "x", "y"), targets(True), metric=metric)
     held = containing_cells(free, cells).withColumn("_ok", F.exists("_cells", shared))
     held = materialize(held, "held")
     out_cols = [*keep, "distance", *order, *payload]
@@ -80,11 +91,14 @@ def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
 
 def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
                 group_key: tuple[str, ...] = ("batch", "point_id"),
-                metric: Metric = EUCLIDEAN, keep: list[str] | None = None) -> DataFrame:
+                metric: Metric = EUCLIDEAN, keep: list[str] | None = None,
+                free: DataFrame | None = None) -> DataFrame:
     """Nearest node per `group_key` among nodes sharing a widened cell.
 
     Columns: group_key, node_id, distance. Groups without any candidate
     (outside every cell, or only in cells without nodes) are absent.
+    `free` may give `free_nearest_nodes` of the same points, nodes, keep
+    and metric, computed once for several calls.
     """
     keep = keep or list(dict.fromkeys([*group_key]))
     # Bounding box of the nodes of every widened cell: the candidate region
@@ -102,7 +116,7 @@ def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
 
     found = _restricted(points, cells, keep, shared, extent,
                         lambda pos: node_targets(nodes, metric, with_position=pos),
-                        metric, ["node_id"], [])
+                        metric, ["node_id"], [], free)
     return closest(found, list(group_key), ["node_id"])
 
 

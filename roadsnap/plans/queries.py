@@ -415,22 +415,36 @@ def device_node_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- evaluation
 
 
-def _benchmark(inp: Inputs) -> DataFrame:
-    return M.match_exhaustive(inp.points, inp.nodes, group_key=("batch", "point_id"))
+KEY = ["batch", "point_id"]
+
+
+def _free(inp: Inputs) -> DataFrame:
+    """Nearest of all nodes per point row, stored once: the exhaustive
+    benchmark and every partitioned match of the run start from it."""
+    from roadsnap.session import materialize
+
+    return materialize(M.free_nearest_nodes(inp.points, inp.nodes, KEY), "free-nearest")
+
+
+def _benchmark(free: DataFrame) -> DataFrame:
+    """Exhaustive nearest node per (batch, point_id)."""
+    return M.closest(free, KEY, ["node_id"])
 
 
 def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: agreement of the partitioned match with the exhaustive one."""
     inp = Inputs(spark, data_dir, ACCURACY_CFG)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves)
-    return EV.accuracy_by_batch(inp.points, m, _benchmark(inp))
+    free = _free(inp)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free)
+    return EV.accuracy_by_batch(inp.points, m, _benchmark(free))
 
 
 def match_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points whose partitioned match misses or differs from the exhaustive."""
     inp = Inputs(spark, data_dir, ACCURACY_CFG)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves)
-    return EV.disagreements(m, _benchmark(inp))
+    free = _free(inp)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free)
+    return EV.disagreements(m, _benchmark(free))
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,7 +486,8 @@ def ext_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     from roadsnap.session import materialize
 
     inp = Inputs(spark, data_dir)
-    bench = materialize(_benchmark(inp), "sweep-benchmark")
+    free = _free(inp)
+    bench = materialize(_benchmark(free), "sweep-benchmark")
     rows = []
     for ext in SWEEP_EXTS:
         for cap in SWEEP_CAPACITIES:
@@ -482,7 +497,7 @@ def ext_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("point_copies"))
             nc = assign_points(inp.nodes, leaves, x="lon", y="lat").agg(
                 F.count(F.lit(1)).alias("node_copies"))
-            m = M.match_nodes(inp.points, inp.nodes, leaves)
+            m = M.match_nodes(inp.points, inp.nodes, leaves, free=free)
             acc = m.join(bench.select("batch", "point_id", F.col("node_id").alias("_b")),
                          ["batch", "point_id"], "left").agg(
                 F.count(F.lit(1)).alias("matched"),
