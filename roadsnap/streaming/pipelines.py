@@ -61,14 +61,20 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, timeout_s: float = 3
         raise RuntimeError(str(q.exception()))
 
 
+POINTS_LOG_SCHEMA = ("line_id bigint, traj_id string, seq int, point_id string, x double, "
+                     "y double, time bigint, epoch int, batch string")
+
+
 def _epoch(path: str, epoch: int) -> str:
     return f"{path}/epoch={epoch}"
 
 
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A log folder, or an empty frame when no micro-batch wrote to it."""
+    """A log folder, or an empty frame when no micro-batch wrote to it.
+    The schema is given so that folder values (batch, epoch) keep their
+    types instead of being inferred (a day-named batch would read as a date)."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -202,7 +208,7 @@ def stream_explode_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trajectory lines as a stream into the points table and quarantine."""
     out = scratch_path(spark, "stream-points")
     explode_lines_stream(spark, _table_stream(spark, data_dir, "track_lines"), out)
-    return spark.read.parquet(f"{out}/points").select(*POINT_COLUMNS)
+    return _read_log(spark, f"{out}/points", POINTS_LOG_SCHEMA).select(*POINT_COLUMNS)
 
 
 def stream_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
