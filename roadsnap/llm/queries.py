@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsnap.llm import exact_dedup, mixing
+from roadsnap.llm import exact_dedup, mixing, simhash
 from roadsnap.session import load_table
 
 #: Source weights, dealt in turn to the sources in code point order.
@@ -25,3 +25,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"), "copies",
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near-duplicates."""
+    groups = simhash.near_duplicates(load_table(spark, data_dir, "documents"), width=3, max_bits=3)
+    return groups.select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+        (F.col("key") == F.col("kept_key")).alias("kept"),
+    )
