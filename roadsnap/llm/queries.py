@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsnap.llm import exact_dedup, mixing, simhash
-from roadsnap.session import load_table
+from roadsnap.llm import bpe, exact_dedup, mixing, simhash, token_store
+from roadsnap.session import load_table, scratch_path
 
 #: Source weights, dealt in turn to the sources in code point order.
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
+#: Token id that ends a document in stored tokens.
+END_ID = 2
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "component_id",
         (F.col("key") == F.col("kept_key")).alias("kept"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text that they decode to, as digests."""
+    spec = bpe.read_spec()
+    coded = bpe.encode_documents(load_table(spark, data_dir, "documents"), spec)
+    return bpe.decode_documents(coded, spec).select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token lists; per document, what the files hold."""
+    path = scratch_path(spark, "tokens")
+    docs = load_table(spark, data_dir, "documents")
+    token_store.write_tokens(docs, bpe.read_spec(), path, END_ID, metadata=["lang", "source"])
+    stored = token_store.read_tokens(spark, path).select("id", "start", "n_tokens", "tokens")
+    return token_store.with_checksum(stored).withColumnRenamed("id", "doc_id")
