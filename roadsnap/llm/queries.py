@@ -3,10 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsnap.llm import bpe, exact_dedup, mixing, simhash, token_store
+from roadsnap.llm import bpe, exact_dedup, language, mixing, outliers, simhash, token_store
 from roadsnap.session import load_table, scratch_path
 
 #: Source weights, dealt in turn to the sources in code point order.
@@ -15,6 +15,28 @@ MIX_WEIGHTS = [3.0, 1.0, 2.0]
 END_ID = 2
 
 
+def _remainder(n: int) -> Column:
+    """Deals documents to n parts, for holding some back from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = language.train(language.draw_passages(docs.filter(~held_out)))
+    found = language.identify(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its counts and the verdict of the quality rules."""
+    return outliers.quality_rules(load_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "distance",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and whether it stays."""
     return exact_dedup.exact_duplicates(load_table(spark, data_dir, "documents"))
