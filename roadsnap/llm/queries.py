@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsnap.llm import bpe, exact_dedup, language, mixing, outliers, simhash, token_store
+from roadsnap.llm import bpe, exact_dedup, language, mixing, outliers, rule_ensemble, simhash, token_store
 from roadsnap.session import load_table, scratch_path
 
 #: Source weights, dealt in turn to the sources in code point order.
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 #: Token id that ends a document in stored tokens.
 END_ID = 2
+#: Least score of a document that counts as good.
+GOOD = 0.3
 
 
 def _remainder(n: int) -> Column:
@@ -29,6 +31,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labels."""
+    counted = rule_ensemble.with_statistics(load_table(spark, data_dir, "documents"))
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = rule_ensemble.learn(counted, load_table(spark, data_dir, "labels").filter(~held_out), "quality")
+    return rule_ensemble.score_quality(counted, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts and the verdict of the quality rules."""
     return outliers.quality_rules(load_table(spark, data_dir, "documents")).select(
