@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -26,15 +27,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 #: Characters of text that one task encodes as one piece.
 PIECE = 1 << 15
 #: Symbols of an unbroken word that are encoded at once.
 LEAF = 256
 #: Words whose codes a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 #: Four control characters that Python, unlike tokenizers, takes for white space.
 CONTROLS = "\x1c\x1d\x1e\x1f"
+#: ASCII punctuation but for the apostrophe, which some files join to letters.
+MARKS = string.punctuation.replace("'", "")
+#: Latin, Greek and Cyrillic letters that keep their form in NFC and lower case.
+LETTERS = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-ÞΑ-Ρα-ωА-яёЁ]+")
 BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -93,36 +100,50 @@ class WordBpe(dict):
         a, b, both = (self.full.encode(t, add_special_tokens=False).ids for t in ("one", "two", " one \n two\t"))
         if a + b != both:
             raise ValueError("the tokenizer file keeps white space; words can't be encoded one by one")
-        # Most new words are letters, or known ones with a comma or full stop
-        # behind. The model alone can encode those if the file's other steps
-        # only lower the case and part the two; this probe tells.
-        steps = self.full.pre_tokenizer.pre_tokenize_str(self.full.normalizer.normalize_str("Az.,")) if (
+        # Most words are letters, perhaps with punctuation behind. If
+        # the file's own steps only part the two and lower the case, which
+        # this probe tells, such words are encoded many at a time without
+        # those steps; each then ends with the first token that ends a word.
+        steps = self.full.pre_tokenizer.pre_tokenize_str(self.full.normalizer.normalize_str("Az" + MARKS)) if (
             self.full.normalizer and self.full.pre_tokenizer) else []
-        self.simple = [part for part, _ in steps] == ["az", ".,"]
+        self.plain = None
+        if self.suffix and [part for part, _ in steps] == ["az", MARKS]:
+            self.plain = Tokenizer(self.full.model)
+            self.plain.normalizer = Lowercase()
+            self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.ends = np.zeros(max(self.token) + 1, bool)
+            self.ends[[i for i, t in self.token.items() if t.endswith(self.suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
-        if self.simple and len(word) <= LEAF and word.isascii():
-            letters = word.rstrip(".,")
-            if letters.isalpha():
-                if len(letters) < len(word):
-                    code = self[letters] + self[word[len(letters) :]]
-                else:
-                    code = b"".join([t.id.to_bytes(4, "little") for t in self.full.model.tokenize(word.lower())])
-                return self._remember(word, code)
         if len(word) <= LEAF or any(t in word for t in self.special):
-            code = np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            plain = self.full.normalizer.normalize_str(word) if self.full.normalizer else word
-            code = b"".join(
-                c for part, _ in self.full.pre_tokenizer.pre_tokenize_str(plain) for c in self.unbroken(part, True).codes
-            )
-        return self._remember(word, code) if len(word) <= LEAF else code
-
-    def _remember(self, word: str, code: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+            code = self[word] = np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            return code
+        plain = self.full.normalizer.normalize_str(word) if self.full.normalizer else word
+        parts = self.full.pre_tokenizer.pre_tokenize_str(plain)
+        return b"".join(c for part, _ in parts for c in self.unbroken(part, True).codes)
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the codes of words, but for very long ones."""
+        new = {w for w in words if w not in self}
+        if len(self) + len(new) > REMEMBERED:
             self.clear()
-        self[word] = code
-        return code
+            new = words
+        letters, with_tail = set(), []
+        for word in new:
+            start = word.rstrip(MARKS)
+            if self.plain and LETTERS.fullmatch(start) and len(word) <= LEAF:
+                start = start.lower() if start.isascii() else start
+                letters.add(start)
+                with_tail.append((word, start, word[len(start) :]))
+            elif len(word) <= LEAF:
+                self[word]  # noted when missing
+        if letters := [w for w in letters if w not in self]:
+            ids = np.array(self.plain.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+            bounds = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            code = ids.tobytes()
+            self.update(zip(letters, [code[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
+        for word, start, tail in with_tail:
+            self[word] = self[start] + self[tail] if tail else self[start]
 
     def unbroken(self, symbols: str, at_end: bool) -> Coded:
         """Tokens of (a part of) one word; at_end: the word ends with it."""
@@ -142,10 +163,14 @@ class WordBpe(dict):
     def words(self, text: str, at_end: bool = True) -> Coded:
         """The words of a text and their codes."""
         parts = split(text)
+        self.learn(set(parts))
         return Coded(parts, [self[w] for w in parts])
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, split(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The codes of whole texts."""
+        words = [split(t) for t in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.__getitem__, w)) for w in words]
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids, special tokens included."""
@@ -172,7 +197,7 @@ def read_spec(path: str | None = None) -> str:
         return f.read()
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 64) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that results don't pile up."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
@@ -193,7 +218,7 @@ def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_co
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(spec)
         for batch in slices(batches):
-            ids = pa.array([bpe.encode(t) for t in batch.column("text").to_pylist()], pa.binary())
+            ids = pa.array(bpe.encode(batch.column("text").to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,7 @@ def write_tokens(docs: DataFrame, spec: str, path: str, end_id: int, metadata: l
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end, start = load(spec), np.array([end_id], "<u4").tobytes(), 0
         for batch in slices(batches):
-            codes = [bpe.encode(t) + end for t in batch.column("text").to_pylist()]
+            codes = [c + end for c in bpe.encode(batch.column("text").to_pylist())]
             bounds = np.cumsum([0, *(len(c) // 4 for c in codes)])
             tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4")))
             own = [pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), tokens]
@@ -73,7 +73,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return stored.join(parts, "part").withColumn("start", F.col("before") + F.col("part_start")).drop("before", "part_start", "part")
+    return stored.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("part_start")).drop("before", "part_start", "part")
 
 
 def with_checksum(stored: DataFrame) -> DataFrame:
