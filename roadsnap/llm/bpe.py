@@ -27,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 #: Characters of text that one task encodes as one piece.
@@ -40,8 +39,9 @@ REMEMBERED = 500_000
 CONTROLS = "\x1c\x1d\x1e\x1f"
 #: ASCII punctuation but for the apostrophe, which some files join to letters.
 MARKS = string.punctuation.replace("'", "")
-#: Latin, Greek and Cyrillic letters that keep their form in NFC and lower case.
-LETTERS = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-ÞΑ-Ρα-ωА-яёЁ]+")
+#: Latin, Greek and Cyrillic letters that NFC keeps, then punctuation. Capital
+#: sigma is left out: its lower case depends on what follows.
+SIMPLE = re.compile(f"[A-Za-zß-öø-ÿÀ-ÖØ-ÞΑ-Ρα-ωА-яёЁ]{{1,64}}[{re.escape(MARKS)}]{{,64}}")
 BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -100,17 +100,17 @@ class WordBpe(dict):
         a, b, both = (self.full.encode(t, add_special_tokens=False).ids for t in ("one", "two", " one \n two\t"))
         if a + b != both:
             raise ValueError("the tokenizer file keeps white space; words can't be encoded one by one")
-        # Most words are letters, perhaps with punctuation behind. If
-        # the file's own steps only part the two and lower the case, which
-        # this probe tells, such words are encoded many at a time without
-        # those steps; each then ends with the first token that ends a word.
+        # Most words are letters, perhaps with punctuation behind. If the
+        # file's own steps only part the two and lower the case, which this
+        # probe tells, the letters are encoded many words at a time without
+        # them. A word then ends with the first token that ends a word.
         steps = self.full.pre_tokenizer.pre_tokenize_str(self.full.normalizer.normalize_str("Az" + MARKS)) if (
             self.full.normalizer and self.full.pre_tokenizer) else []
         self.plain = None
         if self.suffix and [part for part, _ in steps] == ["az", MARKS]:
             self.plain = Tokenizer(self.full.model)
-            self.plain.normalizer = Lowercase()
-            self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.plain.pre_tokenizer = Sequence(
+                [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
             self.ends = np.zeros(max(self.token) + 1, bool)
             self.ends[[i for i, t in self.token.items() if t.endswith(self.suffix)]] = True
 
@@ -128,22 +128,18 @@ class WordBpe(dict):
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = words
-        letters, with_tail = set(), []
+        if self.plain and (simple := list(filter(SIMPLE.fullmatch, new))):
+            bare = [w.rstrip(MARKS) for w in simple]
+            letters = " ".join(bare).lower().split(" ")
+            if unknown := [w for w in set(letters) if w not in self]:
+                ids = np.array(self.plain.encode_batch_fast([" ".join(unknown)], add_special_tokens=False)[0].ids, "<u4")
+                ends, code = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), ids.tobytes()
+                self.update(zip(unknown, [code[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+            tails = [w[len(b) :] for w, b in zip(simple, bare)]
+            self.update(zip(simple, [self[a] + self[b] if b else self[a] for a, b in zip(letters, tails)]))
         for word in new:
-            start = word.rstrip(MARKS)
-            if self.plain and LETTERS.fullmatch(start) and len(word) <= LEAF:
-                start = start.lower() if start.isascii() else start
-                letters.add(start)
-                with_tail.append((word, start, word[len(start) :]))
-            elif len(word) <= LEAF:
-                self[word]  # noted when missing
-        if letters := [w for w in letters if w not in self]:
-            ids = np.array(self.plain.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
-            bounds = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
-            code = ids.tobytes()
-            self.update(zip(letters, [code[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
-        for word, start, tail in with_tail:
-            self[word] = self[start] + self[tail] if tail else self[start]
+            if word not in self:
+                self[word]  # noted when missing, unless it is very long
 
     def unbroken(self, symbols: str, at_end: bool) -> Coded:
         """Tokens of (a part of) one word; at_end: the word ends with it."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsnap.llm import bpe, exact_dedup, language, mixing, outliers, rule_ensemble, simhash, token_store
+from roadsnap.llm import bpe, exact_dedup, language, mixing, outliers, personal_data, rule_ensemble, simhash, substring_dedup, token_store
 from roadsnap.session import load_table, scratch_path
 
 #: Source weights, dealt in turn to the sources in code point order.
@@ -49,6 +49,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that repeat."""
+    left = substring_dedup.remove_repeats(load_table(spark, data_dir, "documents"), width=35)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and whether it stays."""
     return exact_dedup.exact_duplicates(load_table(spark, data_dir, "documents"))
@@ -93,3 +99,13 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_store.write_tokens(docs, bpe.read_spec(), path, END_ID, metadata=["lang", "source"])
     stored = token_store.read_tokens(spark, path).select("id", "start", "n_tokens", "tokens")
     return token_store.with_checksum(stored).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the personal data in it."""
+    docs = load_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_field(docs))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_email", "n_ip", "n_card", "n_phone",
+        F.sha2("base_spans", 256).alias("base_sha256"), "spans",
+    )
