@@ -66,69 +66,74 @@ def _uniform(key: Column, draw: Column | int) -> Column:
     return bits / F.lit(float(1 << 53))
 
 
-def plan_mix(docs: DataFrame, weights: list[float], total_rate: float = 1.5, max_rate: float = 2.0,
-             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Say for every document how often the mix takes it.
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    sizes = docs.select(
+        docs[id_col].alias("id"),
+        F.xxhash64(docs[id_col], docs[text_col]).alias("key"),
+        docs[source_col].alias("source"),
+        word_count(docs[text_col]).alias("size"),
+    )
+    return materialize(sizes, "mix-sizes")
+
 
-    Returns one row per input row: id, key, source, size, source_size,
-    target and copies. Null sources form one source of their own, texts
-    without words have size 0, and repeated rows are taken alike. An empty
-    table gives an empty plan.
+def _copies() -> Column:
+    """How often a document is taken, by its key and its source's rate and draw."""
+    extra = _uniform(F.col("key"), F.col("draw")) < F.col("rate") - F.floor("rate")
+    return (F.floor("rate") + extra.cast("int")).cast("int").alias("copies")
+
+
+def source_rates(sizes: DataFrame, weights: list[float], total_rate: float = 1.5, max_rate: float = 2.0) -> DataFrame:
+    """One row per source: _source, source_size, target, rate and draw.
+
+    `sizes` has a row (key, source, size) per document. Null sources form one
+    source of their own. Of DRAWS sets of random numbers, `draw` names the one
+    with which the source's total comes nearest its target.
     """
     if not weights or min(weights) <= 0 or not math.isfinite(sum(weights)):
         raise ValueError("weights must be positive numbers")
-    sizes = materialize(
-        docs.select(
-            docs[id_col].alias("id"),
-            F.xxhash64(docs[id_col], docs[text_col]).alias("key"),
-            docs[source_col].alias("source"),
-            word_count(docs[text_col]).alias("size"),
-        ),
-        "mix-sizes",
-    )
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    totals = materialize(totals, "mix-sources")
+    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
     weighted = cyclic_weights(totals, weights)
     same = totals["source"].eqNullSafe(weighted["source"])
-    sources = source_targets(
-        materialize(totals.join(weighted, same).select(totals["*"], "weight"), "mix-weights"),
-        total_rate, max_rate,
-    )
+    weighted = materialize(totals.join(weighted, same).select(totals["*"], "weight"), "mix-weights")
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
-    sources = sources.withColumn("rate", F.least(rate, F.lit(float(max_rate))))
-    rates = sources.select(F.col("source").alias("_source"), "source_size", "target", "rate")
-    rated = sizes.join(rates, sizes["source"].eqNullSafe(rates["_source"])).drop("_source")
+    rates = source_targets(weighted, total_rate, max_rate).select(
+        F.col("source").alias("_source"), "source_size", "target", F.least(rate, F.lit(float(max_rate))).alias("rate")
+    )
+    rated = sizes.join(rates, sizes["source"].eqNullSafe(rates["_source"]))
     fraction = F.col("rate") - F.floor("rate")
-    drawn = rated.groupBy("source", "source_size", "target", "rate").agg(
+    drawn = rated.groupBy("_source", "source_size", "target", "rate").agg(
         *[F.sum(F.when(_uniform(F.col("key"), k) < fraction, F.col("size")).otherwise(0)).alias(f"_{k}")
           for k in range(DRAWS)]
     )
     missing = F.col("target") - F.floor("rate") * F.col("source_size")
     nearest = F.least(*[F.struct(F.abs(F.col(f"_{k}") - missing).alias("off"), F.lit(k).alias("draw"))
                         for k in range(DRAWS)])
-    drawn = materialize(
-        drawn.select(F.col("source").alias("_source"), "source_size", "target", "rate",
-                     nearest["draw"].alias("draw")),
-        "mix-draws",
-    )
-    extra = (_uniform(F.col("key"), F.col("draw")) < fraction).cast("int")
-    return sizes.join(drawn, sizes["source"].eqNullSafe(drawn["_source"])).select(
-        "id", "key", "source", "size", "source_size", "target",
-        (F.floor("rate") + extra).cast("int").alias("copies"),
+    return materialize(drawn.select("_source", "source_size", "target", "rate", nearest["draw"].alias("draw")), "mix-rates")
+
+
+def plan_mix(docs: DataFrame, weights: list[float], total_rate: float = 1.5, max_rate: float = 2.0,
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Say for every document how often the mix takes it.
+
+    Returns one row per input row: id, source, size, source_size, target and
+    copies. Texts without words have size 0, and repeated rows are taken
+    alike. An empty table gives an empty plan.
+    """
+    sizes = _sizes(docs, id_col, text_col, source_col)
+    rates = source_rates(sizes, weights, total_rate, max_rate)
+    return sizes.join(rates, sizes["source"].eqNullSafe(rates["_source"])).select(
+        "id", "source", "size", "source_size", "target", _copies()
     )
 
 
 def mix_documents(docs: DataFrame, weights: list[float], total_rate: float = 1.5, max_rate: float = 2.0,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: the rows of `docs`, each as often as the plan takes it."""
-    plan = plan_mix(docs, weights, total_rate, max_rate, id_col, text_col, source_col)
-    copies = plan.filter("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
+    """The mixed corpus: the rows of `docs`, each as often as plan_mix says."""
+    rates = source_rates(_sizes(docs, id_col, text_col, source_col), weights, total_rate, max_rate)
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        docs[source_col].alias("source"),
         F.xxhash64(docs[id_col], docs[text_col]).alias("key"),
     )
-    return (
-        rows.join(copies, "key")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select("row.*")
-    )
+    taken = rows.join(rates, rows["source"].eqNullSafe(rates["_source"])).select("row", _copies()).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -35,7 +35,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from four fifths of the labels."""
     counted = rule_ensemble.with_statistics(load_table(spark, data_dir, "documents"))
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    model = rule_ensemble.learn(counted, load_table(spark, data_dir, "labels").filter(~held_out), "quality")
+    labels = load_table(spark, data_dir, "labels").filter(~held_out)
+    model = rule_ensemble.learn(counted, rule_ensemble.draw_labels(labels, "quality"))
     return rule_ensemble.score_quality(counted, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )

@@ -129,17 +129,14 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, penalty:
     return RuleModel(bias, [(r, float(v)) for r, v in zip(found, weights) if v])
 
 
-def learn(counted: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id") -> RuleModel:
-    """Fit a model to the labelled rows of a table made by `with_statistics`.
+def draw_labels(labels: DataFrame, label_col: str, id_col: str = "doc_id") -> DataFrame:
+    """At most about SAMPLE rows (id, label): those with the lowest hashes.
 
-    Of more than SAMPLE labels, those with the lowest hashes are used; null
-    labels and ids are not. So few ids can be broadcast.
+    Null labels and ids are left out.
     """
     given = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).dropna()
     share = SAMPLE / max(given.count(), 1)
-    drawn = given.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = counted.join(F.broadcast(drawn), "id").select("id", "label", *statistics()).toPandas().sort_values("id")
-    return fit(rows[list(statistics())].to_numpy(float), rows["label"].to_numpy())
+    return given.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
 
 
 def with_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,6 +145,28 @@ def with_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return materialize(counts.select("id", *[c.alias(n) for n, c in statistics().items()]), "quality-statistics")
 
 
+def learn(counted: DataFrame, drawn: DataFrame) -> RuleModel:
+    """Fit a model to the rows of a table of statistics that have a label.
+
+    `drawn` comes from draw_labels; its size is bounded, so it is broadcast.
+    """
+    rows = counted.join(F.broadcast(drawn), "id").select("id", "label", *statistics()).toPandas().sort_values("id")
+    return fit(rows[list(statistics())].to_numpy(float), rows["label"].to_numpy())
+
+
 def score_quality(counted: DataFrame, model: RuleModel) -> DataFrame:
     """id and score of every row, null and empty texts included."""
     return counted.select("id", model.score(list(statistics())).alias("score"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, label_col: str, least: float, id_col: str = "doc_id",
+              text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose score is at least `least`, learned from `labels`."""
+    drawn = draw_labels(labels, label_col, id_col)
+    ids = drawn.select(F.col("id").alias("_labelled"))
+    labelled = docs.join(F.broadcast(ids), docs[id_col] == ids["_labelled"], "left_semi")
+    model = learn(with_statistics(labelled, id_col, text_col), drawn)
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    counts = text_counts(rows, "id", "text", ("row",), repeats=False)
+    scored = counts.select("row", *[c.alias(n) for n, c in statistics().items()])
+    return scored.filter(model.score(list(statistics())) >= least).select("row.*")
