@@ -22,8 +22,6 @@ fourfold each round. So:
 from __future__ import annotations
 
 import math
-import os
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,7 +32,6 @@ from roadsnap.session import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
 MAX_CELLS_PER_AXIS = 4096
-_DEBUG = bool(os.environ.get("ROADSNAP_DEBUG"))
 
 
 @dataclass(frozen=True)
@@ -274,7 +271,6 @@ def nearest(
     probe columns plus `distance`, the order and payload columns. Probes
     without any candidate are absent.
     """
-    _t0 = time.time()
     bx0, by0, bx1, by1 = targets.bbox
     ext = targets.df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -296,8 +292,6 @@ def nearest(
         "_tcx", F.explode(F.sequence(g.cx(F.col(bx0)), g.cx(F.col(bx1))))
     ).withColumn("_tcy", F.explode(F.sequence(g.cy(F.col(by0)), g.cy(F.col(by1)))))
     tcells = materialize(tcells, "ring-targets")
-    if _DEBUG:
-        print("targets", g, time.time() - _t0)
 
     px, py = F.col(x), F.col(y)
     bounded = region or rect
@@ -323,10 +317,7 @@ def nearest(
     # Spread the probes before the candidate join: when the target side is
     # broadcast, the join and the partial aggregation run where the probes
     # are, and a few large input files must not mean a few tasks.
-    spark = probes.sparkSession
-    want = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if p.rdd.getNumPartitions() < want:
-        p = p.repartition(want)
+    p = p.repartition(int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     p = p.withColumn("_pk", F.monotonically_increasing_id())
     state_cols = p.columns
 
@@ -394,8 +385,6 @@ def nearest(
         state = materialize(state, "ring-state")
         finished.append(state.where("_done"))
         pending = state.where(~F.col("_done")).drop("_done")
-        if _DEBUG:
-            print("ring round", state.groupBy("_done").count().collect(), time.time() - _t0)
         if pending.limit(1).count() == 0:
             break
         # Next ring: cells within the doubled radius, minus those searched.

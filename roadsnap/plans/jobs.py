@@ -20,7 +20,7 @@ from roadsnap.operators import match as M
 from roadsnap.operators import profile as PR
 from roadsnap.operators.assign import assign_points
 from roadsnap.plans.inputs import Inputs
-from roadsnap.session import scratch_path
+from roadsnap.session import materialize, scratch_path
 from roadsnap.sources import fixes as FX
 from roadsnap.sources import osm
 from roadsnap.sources import results as RS
@@ -30,6 +30,7 @@ from roadsnap.sources.trajectories import REJECT_COLUMNS
 log = logging.getLogger("roadsnap.jobs")
 
 MATCH_OUT = ["batch", "point_id", "node_id", "distance"]
+MATCH_SCHEMA = "point_id string, node_id bigint, distance double, batch string"
 
 
 def _quarantine_lines(inp: Inputs, out_dir: str) -> None:
@@ -53,17 +54,16 @@ def run_batch_match(spark: SparkSession, data_dir: str, out_dir: str,
     if batches:
         points = points.where(F.col("batch").isin(batches))
     matches = M.match_nodes(points, inp.nodes, leaves).select(*MATCH_OUT)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    matches.write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/matches")
-    stored = spark.read.parquet(f"{out_dir}/matches")
-    if batches:
-        stored = stored.where(F.col("batch").isin(batches))
-    sinks.write_batch_results(stored, f"{out_dir}/results")
+    sinks.write_batches(matches, f"{out_dir}/matches", batches=batches)
+    # With a given schema the day-named folders read as text, not as dates.
+    everything = spark.read.schema(MATCH_SCHEMA).parquet(f"{out_dir}/matches")
+    stored = everything.where(F.col("batch").isin(batches)) if batches else everything
+    sinks.write_batch_results(stored, f"{out_dir}/results", batches=batches)
     pc = assign_points(points.select("batch", "x", "y"), leaves)
     nc = assign_points(inp.nodes, leaves, x="lon", y="lat")
     for row in EV.match_summary(points, pc, nc, inp.nodes, stored).collect():
         log.info("match summary %s", row.asDict())
-    return spark.read.parquet(f"{out_dir}/matches").select(*MATCH_OUT)
+    return everything.select(*MATCH_OUT)
 
 
 def run_serial_match(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -133,6 +133,15 @@ def run_long_extract(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return stored
 
 
+def run_clean_fixes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the clean fixes table and the quarantine of rejected fixes."""
+    fixes = materialize(FX.fixes_by_id(Inputs(spark, data_dir).fix_rows), "fixes")
+    usable = F.col("reason").isNull()
+    fixes.where(~usable).select(*FX.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    fixes.where(usable).select(*FX.CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
 def run_fix_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean fixes as trajectory text lines, one folder per day."""
     lines = FX.trajectory_lines(FX.clean_fixes(Inputs(spark, data_dir).fix_rows))
@@ -181,6 +190,11 @@ def dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.dataset_profile(Inputs(spark, data_dir, stage=False).points)
 
 
+def clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fix with a usable position; the others are quarantined."""
+    return run_clean_fixes(spark, data_dir, scratch_path(spark, "clean-fixes"))
+
+
 def fixes_to_trajectory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean fixes written back as trajectory text lines."""
     return run_fix_lines(spark, data_dir, scratch_path(spark, "fix-lines"))

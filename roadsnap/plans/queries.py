@@ -26,15 +26,12 @@ from roadsnap.sources.trajectories import POINT_COLUMNS, REJECT_COLUMNS, replica
 
 CELL_OUT = ["pid", "depth", "min_x", "min_y", "max_x", "max_y", "x0", "y0", "x1", "y1"]
 MATCH_OUT = ["batch", "point_id", "node_id", "distance"]
+FIX_KEY = ("fix_id", "traj_id", "seq")
 
 # Defaults of the static grid model.
 GRID_N = 32
 GRID_M = 32
 
-# Accuracy studies use smaller leaves and a narrower extension, where the
-# partitioned match visibly departs from the exhaustive one.
-ACCURACY_CFG = DEFAULT.with_(capacity=100, ext=0.005)
-
 SWEEP_EXTS = (0.005, 0.01, 0.025, 0.05)
 SWEEP_CAPACITIES = (100, 250, 500, 1000)
 
@@ -393,19 +390,44 @@ def match_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest node per clean GPS fix among nodes sharing a widened leaf."""
     inp = Inputs(spark, data_dir)
-    fx = inp.clean.select("fix_id", "traj_id", "seq", "x", "y")
-    m = M.match_nodes(fx, inp.nodes, inp.leaves, group_key=("fix_id",))
-    return m.join(fx.select("fix_id", "traj_id", "seq"), "fix_id").select(
-        "fix_id", "traj_id", "seq", "node_id", "distance")
+    # fix_id is unique, so the other columns ride along in the key.
+    return M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=FIX_KEY)
+
+
+def match_fixes_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest road segment per clean GPS fix among those sharing a widened leaf."""
+    inp = Inputs(spark, data_dir)
+    # Segments have a seq of their own.
+    fixes = inp.clean.withColumnRenamed("seq", "fix_seq")
+    m = M.match_edges(fixes, inp.edges, inp.leaves, group_key=("fix_id", "traj_id", "fix_seq"))
+    return m.withColumnRenamed("fix_seq", "seq")
+
+
+def trip_node_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip of clean fixes: the road nodes visited in order."""
+    inp = Inputs(spark, data_dir)
+    return FX.node_paths(inp.clean, M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=FIX_KEY))
+
+
+def hot_leaf_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per leaf: copies of GPS fixes and of road nodes, and the busiest device."""
+    inp = Inputs(spark, data_dir)
+    fixes = assign_points(inp.clean.select("device_id", "x", "y"), inp.leaves)
+    nodes = assign_points(inp.nodes, inp.leaves, x="lon", y="lat")
+    return EV.leaf_devices(inp.leaves, fixes, nodes)
+
+
+def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road node: its connected component and the component's size."""
+    inp = Inputs(spark, data_dir)
+    return osm.components(inp.nodes, inp.edges)
 
 
 def device_node_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (device, node): matched fixes, trips and time span."""
     inp = Inputs(spark, data_dir)
-    fx = inp.clean.select("fix_id", "x", "y")
-    m = M.match_nodes(fx, inp.nodes, inp.leaves, group_key=("fix_id",))
-    j = m.join(inp.clean.select("fix_id", "device_id", "traj_id", "time"), "fix_id")
-    return j.groupBy("device_id", "node_id").agg(
+    m = M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=("fix_id", "device_id", "traj_id", "time"))
+    return m.groupBy("device_id", "node_id").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count_distinct("traj_id").alias("trips"),
         F.min("time").alias("first_time"), F.max("time").alias("last_time"),
@@ -433,7 +455,7 @@ def _benchmark(free: DataFrame) -> DataFrame:
 
 def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: agreement of the partitioned match with the exhaustive one."""
-    inp = Inputs(spark, data_dir, ACCURACY_CFG)
+    inp = Inputs(spark, data_dir)
     free = _free(inp)
     m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free)
     return EV.accuracy_by_batch(inp.points, m, _benchmark(free))
@@ -441,7 +463,7 @@ def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points whose partitioned match misses or differs from the exhaustive."""
-    inp = Inputs(spark, data_dir, ACCURACY_CFG)
+    inp = Inputs(spark, data_dir)
     free = _free(inp)
     m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free)
     return EV.disagreements(m, _benchmark(free))
@@ -539,11 +561,6 @@ def point_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- fix feed
 
 
-def clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per fix with a usable position."""
-    return FX.clean_fixes(Inputs(spark, data_dir).fix_rows)
-
-
 def quarantine_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixes with an unusable position, with the reason."""
     return FX.quarantine_fixes(Inputs(spark, data_dir).fix_rows)

@@ -218,7 +218,7 @@ WITH f AS (
          CAST(f[3] AS DOUBLE) AS distance
   FROM f
   WHERE len(f) = 3 AND f[1] <> '' AND regexp_full_match(f[2], '[+-]?[0-9]+')
-    AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
     AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
 )
 SELECT run, point_id, arg_max(node_id, line_id) AS node_id, arg_max(distance, line_id) AS distance

@@ -17,12 +17,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    When the session has none (a local run or a test), a fresh folder is
-    created and registered so that later calls agree on it.
+    A local session without one gets a fresh folder. On a cluster that would
+    be a folder of one machine, which the others don't see, so there the
+    setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="roadsnap-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():

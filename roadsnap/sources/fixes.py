@@ -98,7 +98,8 @@ def arrival_lag(rows: DataFrame) -> DataFrame:
     """Per UTC hour of fix time: fixes, late fixes, largest lag, redelivered."""
     f = fixes_by_id(rows)
     lag = lag_seconds(F.col("received_at"), F.col("time"))
-    hour = F.date_trunc("hour", F.timestamp_seconds("time"))
+    # Counted in seconds, so that the session's time zone plays no part.
+    hour = F.timestamp_seconds(F.col("time") - F.pmod(F.col("time"), F.lit(3600)))
     return f.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count(F.when(lag > LATE_SECONDS, 1)).alias("late"),
@@ -150,8 +151,24 @@ def trajectory_lines(clean: DataFrame) -> DataFrame:
     )
     return trips.select(
         "traj_id", "device_id",
-        F.date_format(F.timestamp_seconds("_t0"), "yyyy-MM-dd").alias("day"),
+        F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("_t0") / 86400).cast("int"))
+        .cast("string").alias("day"),
         "points",
         F.concat_ws(",", F.col("traj_id"), F.array_join(F.transform("_pts", lambda p: p["s"]), ","))
         .alias("line"),
     )
+
+
+def node_paths(clean: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per trip: its fixes, how many have a matched node, and those nodes in
+    order of seq (ties: fix_id), without a node that repeats the one before."""
+    visits = F.sort_array(F.collect_list(F.struct("seq", "fix_id", "node_id")))
+    trips = matches.groupBy("traj_id").agg(visits.alias("v"))
+    nodes = F.transform("v", lambda r: r["node_id"])
+    moved = F.filter(F.col("n"), lambda n, i: (i == 0) | (n != F.get(F.col("n"), i - 1)))
+    paths = trips.select("traj_id", F.size("v").cast("long").alias("matched"), nodes.alias("n")).select(
+        "traj_id", "matched", moved.alias("nodes"))
+    counts = clean.groupBy("traj_id").agg(F.count(F.lit(1)).alias("fixes"))
+    return counts.join(paths, "traj_id", "left").select(
+        "traj_id", "fixes", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+        F.coalesce("nodes", F.array().cast("array<bigint>")).alias("nodes"))

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsnap.functions.components import connected_components
 from roadsnap.functions.scan import blocked_prefix
+from roadsnap.session import materialize
 
 NODE_COLUMNS = ["node_id", "lon", "lat", "version"]
 EDGE_COLUMNS = ["way_id", "seq", "edge_id", "src_id", "dst_id", "ax", "ay", "bx", "by_", "highway"]
@@ -224,3 +226,14 @@ def parse_report(osm_lines: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
           for n in ("refs", "missing_refs", "repeated_refs", "segments")],
     )
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per node: the smallest node id that segments lead to, in either
+    direction, and the number of nodes in that component."""
+    roots = connected_components(edges.select("src_id", "dst_id"))
+    rooted = nodes.select("node_id").join(roots, F.col("node_id") == F.col("node"), "left").select(
+        "node_id", F.coalesce("root", "node_id").alias("component"))
+    rooted = materialize(rooted, "road-components")
+    sizes = rooted.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))
+    return rooted.join(materialize(sizes, "component-sizes"), "component").select("node_id", "component", "nodes")

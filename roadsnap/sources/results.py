@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsnap.sources.trajectories import DECIMAL_PATTERN, INTEGER_PATTERN, bind
+from roadsnap.sources.trajectories import INTEGER_PATTERN, NUMBER_PATTERN, bind
 
 
 def parse_result_lines(lines: DataFrame) -> DataFrame:
     """Add point_id, node_id, distance and `counts` (the line is readable:
     exactly three trimmed fields, a non-empty id, an integer node and a
-    finite decimal distance)."""
+    finite distance, with or without an exponent)."""
     fields = F.transform(F.split(F.col("value"), ","), lambda f: F.regexp_replace(
         f, r"^\s+|\s+$", ""))
 
@@ -20,7 +20,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
             (F.size(f) == 3)
             & (F.get(f, 0) != F.lit(""))
             & F.get(f, 1).rlike(INTEGER_PATTERN)
-            & F.get(f, 2).rlike(DECIMAL_PATTERN)
+            & F.get(f, 2).rlike(NUMBER_PATTERN)
         )
         node = F.get(f, 1).try_cast("bigint")
         dist = F.get(f, 2).try_cast("double")

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 # Text forms accepted for a coordinate (a finite decimal) and for a time.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A number as programs write it, with an exponent where it is very small or large.
+NUMBER_PATTERN = DECIMAL_PATTERN[:-1] + r"([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 POINT_TYPE = T.StructType(

@@ -27,7 +27,7 @@ from roadsnap.config import DEFAULT, MatchConfig
 from roadsnap.operators import cells as C
 from roadsnap.operators import match as M
 from roadsnap.plans.inputs import Inputs
-from roadsnap.session import scratch_path
+from roadsnap.session import materialize, scratch_path
 from roadsnap.sources import fixes as FX
 from roadsnap.sources.trajectories import POINT_COLUMNS, REJECT_COLUMNS, explode_parsed, parse_lines
 
@@ -46,19 +46,16 @@ def file_stream(spark: SparkSession, folder: str, glob: str, schema,
     )
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str, timeout_s: float = 3600) -> None:
-    """Process everything available now, batch by batch, then stop."""
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process everything available now, batch by batch, however long it
+    takes. A failing micro-batch raises its error."""
     q = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    q.awaitTermination()
 
 
 POINTS_LOG_SCHEMA = ("line_id bigint, traj_id string, seq int, point_id string, x double, "
@@ -75,7 +72,9 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     types instead of being inferred (a day-named batch would read as a date)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -151,41 +150,45 @@ def resolve_fixes(spark: SparkSession, out_dir: str) -> DataFrame:
     return out.withColumn("reason", FX.position_reason(F.col("x"), F.col("y")))
 
 
-def resolve_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return resolve_fixes(spark, out_dir).where(F.col("reason").isNull()).select(
-        *FX.CLEAN_COLUMNS)
-
-
-def resolve_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return resolve_fixes(spark, out_dir).where(F.col("reason").isNotNull()).select(
-        *FX.QUARANTINE_COLUMNS)
+def store_fixes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the clean fixes table and the quarantine as the log has them now,
+    each fix once in one of the two; returns the clean fixes."""
+    fixes = materialize(resolve_fixes(spark, out_dir), "resolved-fixes")
+    usable = F.col("reason").isNull()
+    fixes.where(usable).select(*FX.CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    fixes.where(~usable).select(*FX.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/clean")
 
 
 def match_fixes_stream(spark: SparkSession, rows: DataFrame, nodes: DataFrame,
                        leaves: DataFrame, out_dir: str) -> None:
-    """Validate each micro-batch, log bad fixes, match the usable ones."""
+    """Validate each micro-batch, log bad fixes, match the usable ones.
+
+    The log has a row for every fix of the micro-batch, matched or not, with
+    its arrival time, so that a later delivery can't take an earlier one's
+    place.
+    """
 
     def handle(df: DataFrame, epoch: int) -> None:
-        fixes = FX.fixes_by_id(df)
+        fixes = materialize(FX.fixes_by_id(df), "micro-batch")
         fixes.where(F.col("reason").isNotNull()).select(*FX.QUARANTINE_COLUMNS).write.mode(
             "overwrite").parquet(_epoch(f"{out_dir}/quarantine_log", epoch))
-        good = fixes.where(F.col("reason").isNull()).select("fix_id", "traj_id", "seq", "x", "y")
-        m = M.match_nodes(good, nodes, leaves, group_key=("fix_id",))
-        m.join(good.select("fix_id", "traj_id", "seq"), "fix_id").select(*FIX_MATCH_OUT).write.mode(
+        m = M.match_nodes(fixes.where(F.col("reason").isNull()), nodes, leaves, group_key=("fix_id",))
+        fixes.select("fix_id", "received_at", "traj_id", "seq").join(m, "fix_id", "left").write.mode(
             "overwrite").parquet(_epoch(f"{out_dir}/match_log", epoch))
 
     run_stream(rows, handle, f"{out_dir}/_checkpoint")
 
 
 def resolve_fix_matches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One match per fix_id: a redelivered fix has the same position, so
-    every logged match of it is the same row; keep one."""
+    """The match of every fix's earliest delivery, if that has one. Rows of
+    one arrival time are copies of each other."""
     log = _read_log(spark, f"{out_dir}/match_log",
-                    "fix_id bigint, traj_id string, seq int, node_id bigint, distance double, "
-                    "epoch int")
-    best = log.groupBy("fix_id").agg(
-        F.min(F.struct("distance", "node_id", "traj_id", "seq")).alias("b"))
-    return best.select("fix_id", "b.traj_id", "b.seq", "b.node_id", "b.distance")
+                    "fix_id bigint, received_at timestamp, traj_id string, seq int, node_id bigint, "
+                    "distance double, epoch int")
+    first = log.groupBy("fix_id").agg(
+        F.min(F.struct("received_at", "traj_id", "seq", "node_id", "distance")).alias("b"))
+    return first.where("b.node_id is not null").select(*[F.col(c if c == "fix_id" else f"b.{c}") for c in FIX_MATCH_OUT])
 
 
 # ------------------------------------------------- (spark, data_dir) forms
@@ -223,7 +226,7 @@ def stream_clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fix feed as a stream into the clean fixes table (and quarantine)."""
     out = scratch_path(spark, "stream-clean-fixes")
     clean_fixes_stream(spark, _table_stream(spark, data_dir, "gps_fixes"), out)
-    return resolve_clean(spark, out)
+    return store_fixes(spark, out)
 
 
 def stream_match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from roadsnap.oracles import ORACLE_SQL
-from roadsnap.plans import queries as Q
+from roadsnap.plans import jobs, queries
 
 TABLES = ("track_lines", "osm_text", "gps_fixes", "result_lines")
 
@@ -42,7 +42,8 @@ def _duck(sql, data_dir):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_equals_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    df = getattr(Q, name)(spark, data_dir)
+    df = getattr(queries, name, None) or getattr(jobs, name)
+    df = df(spark, data_dir)
     cols = df.columns
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     pdf = _duck(ORACLE_SQL[name], data_dir)

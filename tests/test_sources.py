@@ -101,6 +101,15 @@ def test_result_lines_last_written_wins(spark):
     assert (c.lines, c.counted, c.points) == (6, 3, 2)
 
 
+def test_result_lines_with_an_exponent_count(spark):
+    # made-up result file lines, as programs write very short distances
+    rows = [(1, "exhaustive", "a_1,5,1.13e-05"), (2, "exhaustive", "a_2,6,9.5E-4"), (3, "exhaustive", "a_3,7,1e"),
+            (4, "exhaustive", "a_4,7,1e999"), (5, "exhaustive", "a_5,7,NaN")]
+    lines = spark.createDataFrame(rows, "line_id long, run string, value string")
+    got = sorted((r.point_id, r.node_id, r.distance) for r in RS.read_match_results(lines).collect())
+    assert got == [("a_1", 5, 1.13e-05), ("a_2", 6, 9.5e-4)]
+
+
 def test_fixes_dedupe_and_quarantine(spark):
     t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
     later = dt.datetime(2026, 3, 2, 12, 0, 0)
