@@ -71,6 +71,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 3, segments: int = 2) -> DataF
     A fingerprint has at most as many partners as its Hamming ball has
     points, so the pairs grow in proportion to the fingerprints.
     """
+    if segments < 2 or BITS % segments:
+        raise ValueError(f"segments must be a divisor of {BITS}, 2 at least")
     size, radius = BITS // segments, max_bits // segments
     flips = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(size), r)]
     part = lambda k: F.shiftrightunsigned("fingerprint", k * size).bitwiseAND(F.lit((1 << size) - 1))
