@@ -20,6 +20,8 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 #: Characters of text that one task encodes as one piece.
@@ -34,7 +37,7 @@ PIECE = 1 << 15
 #: Symbols of an unbroken word that are encoded at once.
 LEAF = 256
 #: Words whose codes a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 #: Four control characters that Python, unlike tokenizers, takes for white space.
 CONTROLS = "\x1c\x1d\x1e\x1f"
 #: ASCII punctuation but for the apostrophe, which some files join to letters.
@@ -93,8 +96,7 @@ class WordBpe(dict):
         self.full.no_truncation()
         parsed = json.loads(spec)
         self.suffix = parsed["model"].get("end_of_word_suffix") or ""
-        parsed["model"]["end_of_word_suffix"] = None
-        self.inner = Tokenizer.from_str(json.dumps(parsed)).model
+        self.parts = {"vocab": parsed["model"]["vocab"], "merges": [tuple(m) for m in parsed["model"]["merges"]]}
         self.special = [t["content"] for t in parsed["added_tokens"]]
         self.token = {i: t for t, i in self.full.get_vocab(with_added_tokens=True).items()}
         a, b, both = (self.full.encode(t, add_special_tokens=False).ids for t in ("one", "two", " one \n two\t"))
@@ -108,12 +110,18 @@ class WordBpe(dict):
             self.full.normalizer and self.full.pre_tokenizer) else []
         self.plain = None
         if self.suffix and [part for part, _ in steps] == ["az", MARKS]:
-            self.plain = Tokenizer(self.full.model)
+            # Each word comes once, so the model needs no memory of its own.
+            self.plain = Tokenizer(BPE(**self.parts, end_of_word_suffix=self.suffix, cache_capacity=0))
             self.plain.pre_tokenizer = Sequence(
                 [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
             self.ends = np.zeros(max(self.token) + 1, bool)
             self.ends[[i for i, t in self.token.items() if t.endswith(self.suffix)]] = True
 
+    @cached_property
+    def inner(self) -> BPE:
+        """The model for text within a word."""
+        return BPE(**self.parts)
+
     def __missing__(self, word: str) -> bytes:
         if len(word) <= LEAF or any(t in word for t in self.special):
             code = self[word] = np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -122,17 +130,17 @@ class WordBpe(dict):
         parts = self.full.pre_tokenizer.pre_tokenize_str(plain)
         return b"".join(c for part, _ in parts for c in self.unbroken(part, True).codes)
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the codes of words, but for very long ones."""
-        new = {w for w in words if w not in self}
+    def learn(self, new: set[str]) -> None:
+        """Note the codes of new words, but for very long ones."""
         if len(self) + len(new) > REMEMBERED:
             self.clear()
-            new = words
         if self.plain and (simple := list(filter(SIMPLE.fullmatch, new))):
             bare = [w.rstrip(MARKS) for w in simple]
             letters = " ".join(bare).lower().split(" ")
             if unknown := [w for w in set(letters) if w not in self]:
-                ids = np.array(self.plain.encode_batch_fast([" ".join(unknown)], add_special_tokens=False)[0].ids, "<u4")
+                texts = [" ".join(unknown[k : k + 500]) for k in range(0, len(unknown), 500)]
+                coded = self.plain.encode_batch_fast(texts, add_special_tokens=False)
+                ids = np.concatenate([np.array(c.ids, "<u4") for c in coded])
                 ends, code = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), ids.tobytes()
                 self.update(zip(unknown, [code[a:b] for a, b in zip([0, *ends], ends)], strict=True))
             tails = [w[len(b) :] for w, b in zip(simple, bare)]
@@ -156,17 +164,30 @@ class WordBpe(dict):
             parts[-1] = parts[-1].removesuffix(self.suffix)
         return Coded(parts, [t.id.to_bytes(4, "little") for t in found])
 
+    def codes(self, words: list[str]) -> list[bytes]:
+        """The code of each word; those not known yet are encoded together."""
+        found = list(map(self.get, words))
+        if None in found:
+            self.learn({w for w, c in zip(words, found) if c is None})
+            found = [self[w] if c is None else c for w, c in zip(words, found)]
+        return found
+
     def words(self, text: str, at_end: bool = True) -> Coded:
         """The words of a text and their codes."""
         parts = split(text)
-        self.learn(set(parts))
-        return Coded(parts, [self[w] for w in parts])
+        return Coded(parts, self.codes(parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The codes of whole texts."""
-        words = [split(t) for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        """The codes of whole texts.
+
+        A few texts at a time, so that their words stay in the CPU's cache.
+        """
+        found = []
+        for at in range(0, len(texts), 8):
+            words = [split(t) for t in texts[at : at + 8]]
+            codes = iter(self.codes(list(chain.from_iterable(words))))
+            found += [b"".join(islice(codes, len(w))) for w in words]
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids, special tokens included."""
@@ -193,9 +214,11 @@ def read_spec(path: str | None = None) -> str:
         return f.read()
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 64) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that results don't pile up."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes, so that results don't
+    pile up."""
     for batch in batches:
+        rows = max(1, size * batch.num_rows // max(1, batch.nbytes))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 
@@ -218,7 +241,7 @@ def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 0):
             text = batch.column("text")[0].as_py()
             parts = [text]
             while max(map(len, parts)) > PIECE:
@@ -229,7 +252,7 @@ def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_co
 
     def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(spec)
-        for batch in slices(batches, 16):
+        for batch in slices(batches):
             codes = [bpe.words(t).codes for t in batch.column("text").to_pylist()]
             names = [*batch.schema.names, "codes"]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.binary()))], names)

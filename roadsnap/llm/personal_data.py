@@ -128,7 +128,7 @@ def build_graph(text: str, spans: list[Span]) -> Graph:
         if k < len(ordered) and ordered[k][0] < end:
             labels[at] = ordered[k][2]
     pairs = lambda edges: np.array(edges, int).reshape(-1, 2)
-    features = np.array([describe(w) for *_, w in words], float).reshape(len(words), -1)
+    features = np.array([describe(w) for *_, w in words], float).reshape(len(words), len(describe("")))
     return Graph([(s, e) for s, e, _ in words], features, labels, pairs(chain), pairs(skip))
 
 
