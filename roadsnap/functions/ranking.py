@@ -46,8 +46,8 @@ def global_rank(df: DataFrame, order_cols: list[str], out: str,
     ).drop("_pp", "_mid", "_base", "_first")
 
 
-def rank_within(df: DataFrame, part_col: str, order_col: str, out: str) -> DataFrame:
-    """Add `out`: 1-based rank by `order_col` inside each `part_col` value.
+def rank_within(df: DataFrame, part_col: str, order_cols: list[str], out: str) -> DataFrame:
+    """Add `out`: 1-based rank by `order_cols` inside each `part_col` value.
 
     A global rank over (part, order) is offset by the number of rows of the
     parts before; the offsets come from one row per part, so no part is
@@ -55,10 +55,10 @@ def rank_within(df: DataFrame, part_col: str, order_col: str, out: str) -> DataF
     """
     from pyspark.sql import Window
 
-    ranked = global_rank(df, [part_col, order_col], "_g")
+    ranked = global_rank(df, [part_col, *order_cols], "_g")
     sizes = ranked.groupBy(part_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(part_col, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    return ranked.join(F.broadcast(starts), part_col).withColumn(
+    return ranked.join(starts, part_col).withColumn(
         out, (F.col("_g") - F.col("_start") + 1).cast("long")
     ).drop("_g", "_start")

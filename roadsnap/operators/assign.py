@@ -7,8 +7,8 @@ buckets its widened rectangle overlaps, every point gets the one bucket it
 falls in, the sides meet in an equi-join on the bucket, and the exact closed
 rectangle test runs as a residual predicate. The bucket grid has about as
 many buckets as there are cells, so the exploded cells table stays a small
-multiple of the cells table; it is broadcast when its checked row count is
-small, otherwise both sides shuffle on the bucket (and AQE splits hot ones).
+multiple of the cells table. Spark broadcasts it when it is small enough in
+bytes; otherwise both sides shuffle on the bucket, and hot ones are split.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
-MAX_BUCKETS_PER_AXIS = 4096
 
 
 @dataclass(frozen=True)
@@ -47,7 +45,7 @@ class BucketGrid:
         return F.least(F.greatest(c, F.lit(0)), F.lit(self.ny - 1)).cast("int")
 
 
-def bucket_grid(cells: DataFrame) -> tuple[BucketGrid, int]:
+def bucket_grid(cells: DataFrame) -> BucketGrid:
     """Bucket grid over the cells' widened extent, about one bucket per cell."""
     r = cells.agg(
         F.count(F.lit(1)).alias("n"),
@@ -56,13 +54,13 @@ def bucket_grid(cells: DataFrame) -> tuple[BucketGrid, int]:
     ).first()
     n = r["n"]
     if n == 0:
-        return BucketGrid(0.0, 0.0, 1.0, 1.0, 1, 1, 0.0, 0.0), 0
-    side = max(1, min(MAX_BUCKETS_PER_AXIS, math.ceil(math.sqrt(n))))
+        return BucketGrid(0.0, 0.0, 1.0, 1.0, 1, 1, 0.0, 0.0)
+    side = max(1, math.ceil(math.sqrt(n)))
     w = r["x1"] - r["x0"]
     h = r["y1"] - r["y0"]
     bw = w / side if w > 0 else 1.0
     bh = h / side if h > 0 else 1.0
-    return BucketGrid(r["x0"], r["y0"], bw, bh, side, side, r["x1"], r["y1"]), n
+    return BucketGrid(r["x0"], r["y0"], bw, bh, side, side, r["x1"], r["y1"])
 
 
 def _explode_rect(df: DataFrame, g: BucketGrid, x0: Column, y0: Column, x1: Column,
@@ -75,10 +73,6 @@ def _explode_rect(df: DataFrame, g: BucketGrid, x0: Column, y0: Column, x1: Colu
     )
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def exploded_cells(cells: DataFrame, g: BucketGrid, cell_cols: list[str]) -> DataFrame:
     c = cells.select(*cell_cols)
     return _explode_rect(c, g, F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
@@ -95,9 +89,8 @@ def assign_points(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y
     for needed in ("x0", "y0", "x1", "y1"):
         if needed not in cell_cols:
             cell_cols = [*cell_cols, needed]
-    g, n = bucket_grid(cells)
+    g = bucket_grid(cells)
     ex = exploded_cells(cells, g, cell_cols)
-    ex_rows = ex.count() if n else 0
     px, py = F.col(x), F.col(y)
     inside = (
         (px >= F.lit(g.x0)) & (px <= F.lit(g.x1)) & (py >= F.lit(g.y0)) & (py <= F.lit(g.y1))
@@ -105,7 +98,7 @@ def assign_points(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y
     keyed = points.where(inside).withColumn("_bx", g.clamp_x(g.bx(px))).withColumn(
         "_by", g.clamp_y(g.by(py))
     )
-    joined = keyed.join(_maybe_broadcast(ex, ex_rows), on=["_bx", "_by"], how="inner")
+    joined = keyed.join(ex, on=["_bx", "_by"], how="inner")
     return joined.where(
         (px >= F.col("x0")) & (px <= F.col("x1")) & (py >= F.col("y0")) & (py <= F.col("y1"))
     ).drop("_bx", "_by")
@@ -120,13 +113,12 @@ def assign_rects(rects: DataFrame, cells: DataFrame, ax0: Column, ay0: Column, a
     so each pair appears once without a distinct.
     """
     cell_cols = cell_cols or ["pid", "x0", "y0", "x1", "y1"]
-    g, n = bucket_grid(cells)
+    g = bucket_grid(cells)
     ex = exploded_cells(cells, g, cell_cols)
-    ex_rows = ex.count() if n else 0
     r = rects.withColumn("_rx0", ax0).withColumn("_ry0", ay0).withColumn(
         "_rx1", ax1).withColumn("_ry1", ay1)
     r = _explode_rect(r, g, F.col("_rx0"), F.col("_ry0"), F.col("_rx1"), F.col("_ry1"))
-    joined = r.join(_maybe_broadcast(ex, ex_rows), on=["_bx", "_by"], how="inner")
+    joined = r.join(ex, on=["_bx", "_by"], how="inner")
     overlap = (
         (F.col("_rx0") <= F.col("x1")) & (F.col("_rx1") >= F.col("x0"))
         & (F.col("_ry0") <= F.col("y1")) & (F.col("_ry1") >= F.col("y0"))
@@ -152,9 +144,8 @@ def containing_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str =
     for needed in ("x0", "y0", "x1", "y1"):
         if needed not in cell_cols:
             cell_cols = [*cell_cols, needed]
-    g, n = bucket_grid(cells)
+    g = bucket_grid(cells)
     ex = exploded_cells(cells, g, cell_cols)
-    ex_rows = ex.count() if n else 0
     per_bucket = ex.groupBy("_bx", "_by").agg(
         F.collect_list(F.struct(*cell_cols)).alias("_bucket_cells"))
     px, py = F.col(x), F.col(y)
@@ -164,7 +155,7 @@ def containing_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str =
     keyed = points.where(inside).withColumn("_bx", g.clamp_x(g.bx(px))).withColumn(
         "_by", g.clamp_y(g.by(py))
     )
-    joined = keyed.join(_maybe_broadcast(per_bucket, ex_rows), on=["_bx", "_by"], how="inner")
+    joined = keyed.join(per_bucket, on=["_bx", "_by"], how="inner")
     held = F.filter(
         "_bucket_cells",
         lambda c: (px >= c["x0"]) & (px <= c["x1"]) & (py >= c["y0"]) & (py <= c["y1"]),

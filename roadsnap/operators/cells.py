@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsnap.config import MAX_DEPTH, Bounds, MatchConfig
-from roadsnap.functions.ranking import global_rank
+from roadsnap.functions.ranking import global_rank, rank_within
 from roadsnap.session import materialize
 
 CELL_COLUMNS = ["pid", "min_x", "min_y", "max_x", "max_y", "x0", "y0", "x1", "y1"]
@@ -295,72 +295,6 @@ def quadtree_get_cell(leaves: DataFrame, cfg: MatchConfig, pids: list[str]) -> D
 # --------------------------------------------------------------- k-d tree
 
 
-def _kth_smallest(values: DataFrame, k_col: str, group: str = "pid", v: str = "v",
-                  band_limit: int = 200_000) -> DataFrame:
-    """Exact k-th smallest value of `v` per group, k given per group.
-
-    `values` holds (group, v); `k_col` is a (group, k) frame's column name
-    already joined on. The search narrows a value interval per group with
-    approximate percentiles and exact counts, until the rows left in the
-    interval are few enough to rank with a window; no group is ever ranked
-    whole unless it is that small.
-    Returns (group, m).
-    """
-    state = values.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")
-    )
-    ks = values.select(group, k_col).dropDuplicates([group])
-    state = state.join(ks, group).withColumn("below", F.lit(0).cast("long"))
-    # state: group, n, k, lo, hi, below (rows < lo)
-    for _ in range(8):
-        band = values.join(state.select(group, "lo", "hi"), group).where(
-            (F.col(v) >= F.col("lo")) & (F.col(v) <= F.col("hi"))
-        )
-        open_groups = state.where(F.col("lo") < F.col("hi")).select(group)
-        sizes = band.join(open_groups, group).groupBy(group).agg(F.count(F.lit(1)).alias("m"))
-        if sizes.where(F.col("m") > band_limit).limit(1).count() == 0:
-            break
-        band = band.join(open_groups, group)
-        # Exact counts below and up to 64 approximate cut values narrow the
-        # interval to the pair of cuts around the wanted rank.
-        cuts = band.groupBy(group).agg(
-            F.percentile_approx(v, [i / 64 for i in range(65)], 20000).alias("qs")
-        )
-        counted = (
-            band.join(cuts, group)
-            .select(group, F.explode("qs").alias("q"), v)
-            .groupBy(group, "q")
-            .agg(
-                F.count(F.when(F.col(v) < F.col("q"), 1)).alias("lt"),
-                F.count(F.when(F.col(v) <= F.col("q"), 1)).alias("le"),
-            )
-        )
-        st2 = state.join(counted, group)
-        need = F.col(k_col) - F.col("below")
-        new_lo = st2.where(F.col("lt") < need).groupBy(group).agg(
-            F.max(F.struct("q", "lt")).alias("a")
-        )
-        new_hi = st2.where(F.col("le") >= need).groupBy(group).agg(F.min("q").alias("nh"))
-        state = (
-            state.join(new_lo, group, "left").join(new_hi, group, "left")
-            .select(
-                group, "n", k_col,
-                F.coalesce(F.col("a.q"), F.col("lo")).alias("lo"),
-                F.coalesce(F.col("nh"), F.col("hi")).alias("hi"),
-                (F.col("below") + F.coalesce(F.col("a.lt"), F.lit(0))).alias("below"),
-            )
-        )
-        state = materialize(state, "kth-state")
-    settled = state.where(F.col("lo") == F.col("hi")).select(group, F.col("lo").alias("m"))
-    band = values.drop(k_col).join(
-        state.where(F.col("lo") < F.col("hi")).select(group, "lo", "hi", "below", k_col), group
-    ).where((F.col(v) >= F.col("lo")) & (F.col(v) <= F.col("hi")))
-    w = Window.partitionBy(group).orderBy(v)
-    ranked = band.withColumn("_r", F.row_number().over(w) + F.col("below"))
-    found = ranked.where(F.col("_r") == F.col(k_col)).select(group, F.col(v).alias("m"))
-    return found.unionByName(settled)
-
-
 def build_kdtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y",
                  max_depth: int = MAX_DEPTH) -> DataFrame:
     """k-d tree leaves: split at the median, x at even depth, y at odd.
@@ -403,10 +337,10 @@ def build_kdtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y"
         if splitting.limit(1).count() == 0:
             break
         coord = "x" if axis_x else "y"
-        active = pts.join(splitting.select("pid", "points"), "pid").select(
-            "pid", F.col(coord).alias("v"), F.ceil(F.col("points") / 2).cast("long").alias("k")
-        )
-        med = _kth_smallest(active, "k")
+        other = "y" if axis_x else "x"
+        active = pts.join(splitting.select("pid", "points"), "pid")
+        ranked = rank_within(active, "pid", [coord, other], "_r")
+        med = ranked.where(F.col("_r") == F.ceil(F.col("points") / 2)).select("pid", F.col(coord).alias("m"))
         med = materialize(med, "kd-median")
         lo_col, hi_col = ("min_x", "max_x") if axis_x else ("min_y", "max_y")
         sp = splitting.join(med, "pid")
@@ -421,7 +355,7 @@ def build_kdtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y"
               for c in ("min_x", "min_y", "max_x", "max_y")],
         )
         cells = left.unionByName(right)
-        pts = pts.join(F.broadcast(med) if med.count() <= 1_000_000 else med, "pid", "left")
+        pts = pts.join(med, "pid", "left")
         pts = pts.select(
             F.when(F.col("m").isNull(), F.col("pid"))
             .when(F.col(coord) <= F.col("m"), F.concat("pid", F.lit("0")))

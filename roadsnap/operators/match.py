@@ -10,9 +10,10 @@ the closest pair with a partial (map-side) min aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsnap.config import MatchConfig
 from roadsnap.session import materialize
 from roadsnap.operators.assign import assign_points, assign_rects, containing_cells
 from roadsnap.operators.nearest import (
@@ -58,47 +59,66 @@ def free_nearest_nodes(points: DataFrame, nodes: DataFrame, keep: list[str],
 def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
                 extent: DataFrame, targets, metric: Metric,
                 order: list[str], payload: list[str],
-                free: DataFrame | None = None) -> DataFrame:
+                free: DataFrame | None = None, settled=None) -> DataFrame:
     """Nearest candidate per point row under the partitioned rule.
 
     First the unrestricted nearest target of every point row (exact ring
     search). When some widened cell holding the point also holds that
     target (`shared`), it is the best candidate of the row: nothing nearer
-    exists at all. That is the case for nearly every row (always when the
-    point is inside a cell and the target within ext of it), so only the
-    remaining rows are copied to each of their widened cells and searched
+    exists at all. That is the case for nearly every row; `settled` may be a
+    condition that tells so without looking up cells. Only the remaining rows are copied to each of their widened cells and searched
     among the targets of that cell. `extent` gives per cell pid the bounding
     box of its targets: copies in cells without targets drop out there.
     """
     if free is None:
-        free = nearest(points.select(*keep, "x", "y"), targets(True), metric=metric)
-    held = containing_cells(free, cells).withColumn("_ok", F.exists("_cells", shared))
-    held = materialize(held, "held")
+        # Points outside the model are the farthest from any target, and the
+        # costliest to search for.
+        box = cells.agg(F.min("x0"), F.min("y0"), F.max("x1"), F.max("y1")).first()
+        within = F.col("x").between(box[0], box[2]) & F.col("y").between(box[1], box[3])
+        free = nearest(points.select(*keep, "x", "y").where(within), targets(True), metric=metric)
+        if settled is not None:
+            free = materialize(free, "free-nearest")
     out_cols = [*keep, "distance", *order, *payload]
-    done = held.where("_ok").select(*out_cols)
+    at_once = free.limit(0) if settled is None else free.where(settled)
+    open_rows = free if settled is None else free.where(~settled)
+    held = containing_cells(open_rows, cells).withColumn("_ok", F.exists("_cells", shared))
+    held = materialize(held, "held")
+    done = held.where("_ok").select(*out_cols).unionByName(at_once.select(*out_cols))
+    left = held.where(~F.col("_ok"))
+    if left.isEmpty():
+        return done
     rest = (
-        held.where(~F.col("_ok"))
+        left
         .select(*keep, "x", "y", F.explode("_cells").alias("_c"))
         .select(*keep, "x", "y", "_c.*")
         .join(extent, "pid")
     )
-    if rest.limit(1).count() == 0:
-        return done
     found = nearest(rest, targets(False), rect=("x0", "y0", "x1", "y1"),
                     region=("_rx0", "_ry0", "_rx1", "_ry1"), metric=metric)
     return done.unionByName(found.select(*out_cols))
 
 
+def _within_ext(tiled: MatchConfig | None, tx: Column, ty: Column) -> Column | None:
+    """Whether the position (tx, ty) surely lies in the widened cell around
+    the point: the point is in some cell, and no farther from it than ext."""
+    if tiled is None:
+        return None
+    b, near = tiled.bounds, tiled.ext * (1 - 1e-6)
+    inside = F.col("x").between(b.min_x, b.max_x) & F.col("y").between(b.min_y, b.max_y)
+    return inside & (F.abs(tx - F.col("x")) <= near) & (F.abs(ty - F.col("y")) <= near)
+
+
 def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
                 group_key: tuple[str, ...] = ("batch", "point_id"),
                 metric: Metric = EUCLIDEAN, keep: list[str] | None = None,
-                free: DataFrame | None = None) -> DataFrame:
+                free: DataFrame | None = None, tiled: MatchConfig | None = None) -> DataFrame:
     """Nearest node per `group_key` among nodes sharing a widened cell.
 
     Columns: group_key, node_id, distance. Groups without any candidate
     (outside every cell, or only in cells without nodes) are absent.
     `free` may give `free_nearest_nodes` of the same points, nodes, keep
-    and metric, computed once for several calls.
+    and metric, computed once for several calls. `tiled` says that the cells,
+    before they were widened by its ext, cover its bounds without gaps.
     """
     keep = keep or list(dict.fromkeys([*group_key]))
     # Bounding box of the nodes of every widened cell: the candidate region
@@ -116,12 +136,14 @@ def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
 
     found = _restricted(points, cells, keep, shared, extent,
                         lambda pos: node_targets(nodes, metric, with_position=pos),
-                        metric, ["node_id"], [], free)
+                        metric, ["node_id"], [], free,
+                        _within_ext(tiled, F.col("lon"), F.col("lat")))
     return closest(found, list(group_key), ["node_id"])
 
 
 def match_edges(points: DataFrame, edges: DataFrame, cells: DataFrame,
-                group_key: tuple[str, ...] = ("batch", "point_id")) -> DataFrame:
+                group_key: tuple[str, ...] = ("batch", "point_id"),
+                tiled: MatchConfig | None = None) -> DataFrame:
     """Nearest segment per `group_key` among segments sharing a widened cell.
 
     Columns: group_key, edge_id, node_id (src when the foot point is in the
@@ -144,7 +166,8 @@ def match_edges(points: DataFrame, edges: DataFrame, cells: DataFrame,
     keep = list(group_key)
     found = _restricted(points, cells, keep, shared, extent,
                         lambda box: segment_targets(edges, with_box=box), EUCLIDEAN,
-                        ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
+                        ["way_id", "seq"], ["edge_id", "node_id", "px", "py"],
+                        settled=_within_ext(tiled, F.col("px"), F.col("py")))
     out = closest(found, keep, ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
     return out.select(*group_key, "edge_id", "node_id", "px", "py", "distance")
 

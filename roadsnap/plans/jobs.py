@@ -20,6 +20,7 @@ from roadsnap.operators import match as M
 from roadsnap.operators import profile as PR
 from roadsnap.operators.assign import assign_points
 from roadsnap.plans.inputs import Inputs
+from roadsnap.plans.queries import fixes_on_edges
 from roadsnap.session import materialize, scratch_path
 from roadsnap.sources import fixes as FX
 from roadsnap.sources import osm
@@ -53,7 +54,7 @@ def run_batch_match(spark: SparkSession, data_dir: str, out_dir: str,
     points = inp.points
     if batches:
         points = points.where(F.col("batch").isin(batches))
-    matches = M.match_nodes(points, inp.nodes, leaves).select(*MATCH_OUT)
+    matches = M.match_nodes(points, inp.nodes, leaves, tiled=cfg).select(*MATCH_OUT)
     sinks.write_batches(matches, f"{out_dir}/matches", batches=batches)
     # With a given schema the day-named folders read as text, not as dates.
     everything = spark.read.schema(MATCH_SCHEMA).parquet(f"{out_dir}/matches")
@@ -87,7 +88,7 @@ def run_edge_match(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     missing = refs.join(inp.nodes.select(F.col("node_id").alias("ref")), "ref", "left_anti")
     missing.groupBy("file", "way_id").agg(F.count(F.lit(1)).alias("missing_refs")).write.mode(
         "overwrite").parquet(f"{out_dir}/ways_with_missing_refs")
-    m = M.match_edges(inp.points, inp.edges, inp.leaves)
+    m = M.match_edges(inp.points, inp.edges, inp.leaves, tiled=inp.cfg)
     m.write.mode("overwrite").parquet(f"{out_dir}/matches")
     stored = spark.read.parquet(f"{out_dir}/matches")
     sinks.write_batch_results(stored, f"{out_dir}/results")
@@ -113,7 +114,7 @@ def run_index_build(spark: SparkSession, data_dir: str, out_dir: str,
 def run_results_roundtrip(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write match_node as per-batch result text and read it back."""
     inp = Inputs(spark, data_dir)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves).select(*MATCH_OUT)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, tiled=inp.cfg).select(*MATCH_OUT)
     sinks.write_batch_results(m, f"{out_dir}/results")
     lines = sinks.read_batch_results(spark, f"{out_dir}/results")
     for row in RS.result_counts(lines).collect():
@@ -142,6 +143,18 @@ def run_clean_fixes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     return spark.read.parquet(f"{out_dir}/clean")
 
 
+def run_segment_speeds(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Quarantine unusable fixes, match the others to road segments and write
+    the traffic of every segment and hour."""
+    inp = Inputs(spark, data_dir)
+    FX.quarantine_fixes(inp.fix_rows).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    fixes = fixes_on_edges(inp, ["fix_id", "traj_id", "device_id", "time", "speed_kmh"])
+    speeds = FX.segment_hours(fixes).join(inp.edges.select("edge_id", "way_id", "highway"), "edge_id")
+    speeds.select("edge_id", "hour", "way_id", "highway", "fixes", "devices", "trips", "mean_speed").write.mode(
+        "overwrite").parquet(f"{out_dir}/speeds")
+    return spark.read.parquet(f"{out_dir}/speeds")
+
+
 def run_fix_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean fixes as trajectory text lines, one folder per day."""
     lines = FX.trajectory_lines(FX.clean_fixes(Inputs(spark, data_dir).fix_rows))
@@ -195,6 +208,11 @@ def clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_fixes(spark, data_dir, scratch_path(spark, "clean-fixes"))
 
 
+def segment_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly vehicle counts and speeds per road segment."""
+    return run_segment_speeds(spark, data_dir, scratch_path(spark, "segment-speeds"))
+
+
 def fixes_to_trajectory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean fixes written back as trajectory text lines."""
     return run_fix_lines(spark, data_dir, scratch_path(spark, "fix-lines"))

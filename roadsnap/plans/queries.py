@@ -298,7 +298,7 @@ def grid_is_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_match_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest node among nodes sharing a widened grid cell."""
     inp = Inputs(spark, data_dir)
-    return M.match_nodes(inp.points, inp.nodes, _grid(spark)).select(*MATCH_OUT)
+    return M.match_nodes(inp.points, inp.nodes, _grid(spark), tiled=inp.cfg).select(*MATCH_OUT)
 
 
 def grid_cell_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,19 +349,19 @@ def strtree_match_node(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_node(spark: SparkSession, data_dir: str, cfg: MatchConfig = DEFAULT) -> DataFrame:
     """Nearest node per (batch, point_id) among nodes sharing a widened leaf."""
     inp = Inputs(spark, data_dir, cfg)
-    return M.match_nodes(inp.points, inp.nodes, inp.leaves).select(*MATCH_OUT)
+    return M.match_nodes(inp.points, inp.nodes, inp.leaves, tiled=inp.cfg).select(*MATCH_OUT)
 
 
 def match_node_haversine(spark: SparkSession, data_dir: str) -> DataFrame:
     """As match_node with great-circle distance in metres."""
     inp = Inputs(spark, data_dir)
-    return M.match_nodes(inp.points, inp.nodes, inp.leaves, metric=HAVERSINE).select(*MATCH_OUT)
+    return M.match_nodes(inp.points, inp.nodes, inp.leaves, metric=HAVERSINE, tiled=inp.cfg).select(*MATCH_OUT)
 
 
 def match_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest road segment per (batch, point_id) sharing a widened leaf."""
     inp = Inputs(spark, data_dir)
-    return M.match_edges(inp.points, inp.edges, inp.leaves)
+    return M.match_edges(inp.points, inp.edges, inp.leaves, tiled=inp.cfg)
 
 
 def match_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +375,7 @@ def sorted_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     from roadsnap.functions.ranking import rank_within
 
     m = match_node(spark, data_dir)
-    return rank_within(m, "batch", "point_id", "pos").select(*MATCH_OUT, "pos")
+    return rank_within(m, "batch", ["point_id"], "pos").select(*MATCH_OUT, "pos")
 
 
 def match_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,22 +391,27 @@ def match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest node per clean GPS fix among nodes sharing a widened leaf."""
     inp = Inputs(spark, data_dir)
     # fix_id is unique, so the other columns ride along in the key.
-    return M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=FIX_KEY)
+    return M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=FIX_KEY, tiled=inp.cfg)
 
 
 def match_fixes_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest road segment per clean GPS fix among those sharing a widened leaf."""
-    inp = Inputs(spark, data_dir)
+    return fixes_on_edges(Inputs(spark, data_dir), ["fix_id", "traj_id"])
+
+
+def fixes_on_edges(inp: Inputs, keep: list[str]) -> DataFrame:
+    """The match of clean fixes to road segments, with the columns `keep` and
+    seq of the fix; fix_id has to be among them."""
     # Segments have a seq of their own.
     fixes = inp.clean.withColumnRenamed("seq", "fix_seq")
-    m = M.match_edges(fixes, inp.edges, inp.leaves, group_key=("fix_id", "traj_id", "fix_seq"))
+    m = M.match_edges(fixes, inp.edges, inp.leaves, group_key=(*keep, "fix_seq"), tiled=inp.cfg)
     return m.withColumnRenamed("fix_seq", "seq")
 
 
 def trip_node_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip of clean fixes: the road nodes visited in order."""
     inp = Inputs(spark, data_dir)
-    return FX.node_paths(inp.clean, M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=FIX_KEY))
+    return FX.node_paths(inp.clean, M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=FIX_KEY, tiled=inp.cfg))
 
 
 def hot_leaf_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +431,7 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_node_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (device, node): matched fixes, trips and time span."""
     inp = Inputs(spark, data_dir)
-    m = M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=("fix_id", "device_id", "traj_id", "time"))
+    m = M.match_nodes(inp.clean, inp.nodes, inp.leaves, group_key=("fix_id", "device_id", "traj_id", "time"), tiled=inp.cfg)
     return m.groupBy("device_id", "node_id").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count_distinct("traj_id").alias("trips"),
@@ -457,7 +462,7 @@ def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: agreement of the partitioned match with the exhaustive one."""
     inp = Inputs(spark, data_dir)
     free = _free(inp)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free, tiled=inp.cfg)
     return EV.accuracy_by_batch(inp.points, m, _benchmark(free))
 
 
@@ -465,7 +470,7 @@ def match_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points whose partitioned match misses or differs from the exhaustive."""
     inp = Inputs(spark, data_dir)
     free = _free(inp)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, free=free, tiled=inp.cfg)
     return EV.disagreements(m, _benchmark(free))
 
 
@@ -474,7 +479,7 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     pc = assign_points(inp.points.select("batch", "x", "y"), inp.leaves)
     nc = assign_points(inp.nodes, inp.leaves, x="lon", y="lat")
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, tiled=inp.cfg)
     return EV.match_summary(inp.points, pc, nc, inp.nodes, m)
 
 
@@ -482,7 +487,7 @@ def unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """(batch, point_id) the partitioned match leaves out, with why."""
     inp = Inputs(spark, data_dir)
     pc = assign_points(inp.points.select("batch", "point_id", "x", "y"), inp.leaves)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, tiled=inp.cfg)
     return EV.unmatched(inp.points, pc, m)
 
 
@@ -499,7 +504,7 @@ def node_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_node_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid line: the ordered node sequence of its matched points."""
     inp = Inputs(spark, data_dir)
-    m = M.match_nodes(inp.points, inp.nodes, inp.leaves)
+    m = M.match_nodes(inp.points, inp.nodes, inp.leaves, tiled=inp.cfg)
     return PR.matched_node_sequence(inp.points, m)
 
 
@@ -519,7 +524,7 @@ def ext_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("point_copies"))
             nc = assign_points(inp.nodes, leaves, x="lon", y="lat").agg(
                 F.count(F.lit(1)).alias("node_copies"))
-            m = M.match_nodes(inp.points, inp.nodes, leaves, free=free)
+            m = M.match_nodes(inp.points, inp.nodes, leaves, free=free, tiled=cfg)
             acc = m.join(bench.select("batch", "point_id", F.col("node_id").alias("_b")),
                          ["batch", "point_id"], "left").agg(
                 F.count(F.lit(1)).alias("matched"),

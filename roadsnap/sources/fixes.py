@@ -94,13 +94,16 @@ def quality_report(rows: DataFrame) -> DataFrame:
     )
 
 
+def hour_of(time: Column) -> Column:
+    """Start of the UTC hour of epoch seconds, in any session time zone."""
+    return F.timestamp_seconds(time - F.pmod(time, F.lit(3600)))
+
+
 def arrival_lag(rows: DataFrame) -> DataFrame:
     """Per UTC hour of fix time: fixes, late fixes, largest lag, redelivered."""
     f = fixes_by_id(rows)
     lag = lag_seconds(F.col("received_at"), F.col("time"))
-    # Counted in seconds, so that the session's time zone plays no part.
-    hour = F.timestamp_seconds(F.col("time") - F.pmod(F.col("time"), F.lit(3600)))
-    return f.groupBy(hour.alias("hour")).agg(
+    return f.groupBy(hour_of(F.col("time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count(F.when(lag > LATE_SECONDS, 1)).alias("late"),
         F.max(lag).alias("max_lag"),
@@ -172,3 +175,15 @@ def node_paths(clean: DataFrame, matches: DataFrame) -> DataFrame:
     return counts.join(paths, "traj_id", "left").select(
         "traj_id", "fixes", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
         F.coalesce("nodes", F.array().cast("array<bigint>")).alias("nodes"))
+
+
+def segment_hours(fixes: DataFrame) -> DataFrame:
+    """Per road segment and UTC hour of fix time: fixes, devices, trips and
+    the mean of the reported speeds, null without any."""
+    speed = F.col("speed_kmh").cast("double")
+    return fixes.groupBy("edge_id", hour_of(F.col("time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count_distinct("device_id").alias("devices"),
+        F.count_distinct("traj_id").alias("trips"),
+        F.avg(F.when(~F.isnan(speed), speed)).alias("mean_speed"),
+    )

@@ -95,7 +95,7 @@ def explode_lines_stream(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
 
 def match_lines_stream(spark: SparkSession, lines: DataFrame, nodes: DataFrame,
-                       leaves: DataFrame, out_dir: str) -> None:
+                       leaves: DataFrame, out_dir: str, tiled: MatchConfig | None = None) -> None:
     """Match every micro-batch against static nodes and leaves; keep the
     closest pair per (batch, point_id) of the micro-batch."""
 
@@ -104,7 +104,7 @@ def match_lines_stream(spark: SparkSession, lines: DataFrame, nodes: DataFrame,
         parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode(
             "overwrite").parquet(_epoch(f"{out_dir}/quarantine", epoch))
         pts = explode_parsed(parsed)
-        m = M.match_nodes(pts, nodes, leaves).select(*MATCH_OUT)
+        m = M.match_nodes(pts, nodes, leaves, tiled=tiled).select(*MATCH_OUT)
         m.write.mode("overwrite").partitionBy("batch").parquet(_epoch(f"{out_dir}/matches", epoch))
 
     run_stream(lines, handle, f"{out_dir}/_checkpoint")
@@ -161,7 +161,7 @@ def store_fixes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def match_fixes_stream(spark: SparkSession, rows: DataFrame, nodes: DataFrame,
-                       leaves: DataFrame, out_dir: str) -> None:
+                       leaves: DataFrame, out_dir: str, tiled: MatchConfig | None = None) -> None:
     """Validate each micro-batch, log bad fixes, match the usable ones.
 
     The log has a row for every fix of the micro-batch, matched or not, with
@@ -173,7 +173,7 @@ def match_fixes_stream(spark: SparkSession, rows: DataFrame, nodes: DataFrame,
         fixes = materialize(FX.fixes_by_id(df), "micro-batch")
         fixes.where(F.col("reason").isNotNull()).select(*FX.QUARANTINE_COLUMNS).write.mode(
             "overwrite").parquet(_epoch(f"{out_dir}/quarantine_log", epoch))
-        m = M.match_nodes(fixes.where(F.col("reason").isNull()), nodes, leaves, group_key=("fix_id",))
+        m = M.match_nodes(fixes.where(F.col("reason").isNull()), nodes, leaves, group_key=("fix_id",), tiled=tiled)
         fixes.select("fix_id", "received_at", "traj_id", "seq").join(m, "fix_id", "left").write.mode(
             "overwrite").parquet(_epoch(f"{out_dir}/match_log", epoch))
 
@@ -218,7 +218,7 @@ def stream_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trajectory lines as a stream, matched against static nodes and leaves."""
     out = scratch_path(spark, "stream-match-lines")
     nodes, leaves = _static_index(Inputs(spark, data_dir), out, DEFAULT)
-    match_lines_stream(spark, _table_stream(spark, data_dir, "track_lines"), nodes, leaves, out)
+    match_lines_stream(spark, _table_stream(spark, data_dir, "track_lines"), nodes, leaves, out, DEFAULT)
     return resolve_point_matches(spark, out)
 
 
@@ -233,5 +233,5 @@ def stream_match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fix feed as a stream, matched continuously, one match per fix."""
     out = scratch_path(spark, "stream-match-fixes")
     nodes, leaves = _static_index(Inputs(spark, data_dir), out, DEFAULT)
-    match_fixes_stream(spark, _table_stream(spark, data_dir, "gps_fixes"), nodes, leaves, out)
+    match_fixes_stream(spark, _table_stream(spark, data_dir, "gps_fixes"), nodes, leaves, out, DEFAULT)
     return resolve_fix_matches(spark, out)

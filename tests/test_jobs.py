@@ -106,6 +106,15 @@ def test_hours_and_days_are_utc_in_any_session(spark):
     assert (hour, day) == (1772492400, "2026-03-02")
 
 
+def test_segment_hours(spark):
+    # made-up fixes on two segments around a full hour
+    rows = [("e1", "d1", "t1", 7199, 10.0), ("e1", "d1", "t2", 7200, 20.0), ("e1", "d2", "t3", 7300, None),
+            ("e1", "d2", "t3", 7400, float("nan")), ("e2", "d1", "t1", 0, None)]
+    fixes = spark.createDataFrame(rows, "edge_id string, device_id string, traj_id string, time long, speed_kmh float")
+    got = FX.segment_hours(fixes).withColumn("hour", F.unix_timestamp("hour"))
+    assert sorted(map(tuple, got.collect())) == [("e1", 3600, 1, 1, 1, 10.0), ("e1", 7200, 3, 2, 2, 20.0), ("e2", 0, 1, 1, 1, None)]
+
+
 def test_node_path_collapses_repeats(spark):
     clean = spark.createDataFrame([(k, "t") for k in range(1, 7)] + [(9, "u")], "fix_id long, traj_id string")
     matches = spark.createDataFrame(
