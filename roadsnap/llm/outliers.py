@@ -3,8 +3,10 @@
 Fixed rules come first. Then each language and source gets the minimum
 covariance determinant estimate of its documents' statistics: the centre and
 covariance of the most concentrated three quarters, found by repeated
-concentration steps. A document far from the centre in Mahalanobis distance
-is rejected. A step is two aggregates over a table of numbers, so a source
+concentration steps. The same is estimated for each language and for all
+documents, and every estimate is blended with the wider one, which counts the
+less the more documents there are. A document far from the centre in
+Mahalanobis distance is rejected. A step is two aggregates over a table of numbers, so a source
 that holds a third of the corpus costs no more than many small ones.
 """
 
@@ -23,8 +25,8 @@ from roadsnap.session import materialize
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
 STEPS = 6
-#: Languages and sources with fewer documents are estimated together.
-LEAST_ROWS = 200
+#: Documents that the wider estimate counts for when it is blended in.
+PRIOR_ROWS = 100
 #: Squared distance beyond which a document is rejected. Of normal statistics,
 #: one document in ten million lies there.
 FAR = 50.0
@@ -55,21 +57,51 @@ def base_failed() -> Column:
 
 
 def _groups(rows: DataFrame) -> DataFrame:
-    """Add `bin`: language and source, or what small ones are joined into."""
-    name = lambda *c: F.to_json(F.struct(*c))
-    rows = rows.withColumn("one", name("lang", "source")).withColumn("some", name("lang"))
-    sizes = rows.groupBy("one", "some").count()
-    small = sizes.filter(F.col("count") < LEAST_ROWS).groupBy("some").agg(F.sum("count").alias("together"))
-    bins = sizes.join(small, "some", "left").select(
-        "one",
-        F.when(F.col("count") >= LEAST_ROWS, F.col("one"))
-        .when(F.col("together") >= LEAST_ROWS, F.col("some")).otherwise("").alias("bin"),
-    )
-    return rows.join(materialize(bins, "bins"), "one").drop("one", "some")
+    """Add `bins`: names of a row's source, of its language and of all rows."""
+    options = {"ignoreNullFields": "false"}
+    return rows.withColumn("bins", F.array(
+        F.to_json(F.struct("lang", "source"), options), F.to_json(F.struct("lang"), options), F.lit("")))
+
+
+def blend(n: float, own: tuple[np.ndarray, np.ndarray], wider: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of n documents mixed with PRIOR_ROWS wider ones.
+
+    The distance between both centres counts as spread. So a source whose
+    texts are all unusual keeps them, unless it has just one or two, which
+    tell nothing about what is usual there.
+    """
+    share, off = n / (n + PRIOR_ROWS), own[0] - wider[0]
+    return wider[0] + share * off, share * own[1] + (1 - share) * wider[1] + share * (1 - share) * np.outer(off, off)
+
+
+def blended_estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFrame:
+    """Centre and inverse covariance for each source (`bin`) of `rows`, which
+    have `bins`: each source blended with its language, that with all rows."""
+    d = len(names)
+    found = robust_estimates(rows.select(F.explode("bins").alias("bin"), *names), names, floors)
+    level = lambda k: found.select(F.col("bin").alias(f"bin{k}"), F.struct("n", "centre", "inverse").alias(f"level{k}"))
+    chains = rows.select(*[F.col("bins")[k].alias(f"bin{k}") for k in range(3)]).distinct()
+    for k in range(3):
+        chains = chains.join(level(k), f"bin{k}")
+
+    def mix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            centres, inverses = [], []
+            for levels in zip(b["level2"], b["level1"], b["level0"]):
+                parts = [(x["n"], (np.array(x["centre"]), np.linalg.inv(np.array(x["inverse"]).reshape(d, d)))) for x in levels]
+                known = parts[0][1]
+                for n, own in parts[1:]:
+                    known = blend(n, own, known)
+                centres.append(known[0].tolist())
+                inverses.append(np.linalg.inv(known[1]).ravel().tolist())
+            yield pd.DataFrame({"bin": b["bin0"], "centre": centres, "inverse": inverses})
+
+    return materialize(chains.mapInPandas(mix, "bin string, centre array<double>, inverse array<double>"), "blended")
 
 
 def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFrame:
-    """Centre and inverse covariance (row by row) for each `bin` of `rows`."""
+    """Centre, inverse covariance (row by row) and size n of the core for each
+    `bin` of `rows`."""
     d = len(names)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     x = [F.col(n) for n in names]
@@ -84,7 +116,7 @@ def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
                     cov[i, j] = cov[j, i] = p / n - mean[i] * mean[j]
                 inverses.append(np.linalg.inv(cov + np.diag(np.square(floors))).ravel().tolist())
                 centres.append((np.array(old) + mean).tolist())
-            yield pd.DataFrame({"bin": b["bin"], "centre": centres, "inverse": inverses})
+            yield pd.DataFrame({"bin": b["bin"], "n": b["n"], "centre": centres, "inverse": inverses})
 
     # The first step starts from the medians, with independent statistics.
     middle = rows.groupBy("bin").agg(*[F.percentile_approx(c, [0.16, 0.5, 0.84], 1000).alias(n) for n, c in zip(names, x)])
@@ -95,7 +127,7 @@ def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
     )
     for _ in range(STEPS):
         estimates = materialize(estimates, "estimates")
-        near = rows.join(estimates, "bin").withColumn("far", distance(names))
+        near = rows.join(estimates.select("bin", "centre", "inverse"), "bin").withColumn("far", distance(names))
         limits = near.groupBy("bin").agg(F.percentile_approx("far", CORE, 1000).alias("limit"))
         core = near.join(materialize(limits, "limits"), "bin").filter("far <= limit")
         sums = core.groupBy("bin").agg(
@@ -103,7 +135,7 @@ def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
             F.array(*[F.sum(c) for c in off]).alias("sums"),
             F.array(*[F.sum(off[i] * off[j]) for i, j in pairs]).alias("products"),
         )
-        estimates = sums.mapInPandas(invert, "bin string, centre array<double>, inverse array<double>")
+        estimates = sums.mapInPandas(invert, "bin string, n long, centre array<double>, inverse array<double>")
     return materialize(estimates, "estimates")
 
 
@@ -133,7 +165,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counts = text_counts(named, "id", "text", ("lang", "source")).withColumn("base_failed", base_failed())
     counts = materialize(counts.withColumns({n: c for n, (c, _) in wanted.items()}), "text-counts")
     rows = materialize(_groups(counts.filter("not base_failed")), "quality-rows")
-    judged = rows.join(robust_estimates(rows, names, floors), "bin").withColumn("distance", distance(names))
+    estimates = blended_estimates(rows, names, floors)
+    judged = rows.withColumn("bin", F.col("bins")[0]).join(estimates, "bin").withColumn("distance", distance(names))
     judged = judged.select(*counts.columns, "distance", (F.col("distance") <= FAR).alias("kept"))
     failed = counts.filter("base_failed").select("*", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.union(failed).drop("lang", "source", *names)

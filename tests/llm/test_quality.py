@@ -105,6 +105,20 @@ def test_outliers_of_each_source(spark, make_docs, odd_rows):
     assert outliers.quality_rules(docs.limit(0)).count() == 0
 
 
+def test_small_source_of_unusual_texts(make_docs):
+    # made-up tables in a small source, and made-up junk in another one
+    rnd = random.Random(8)
+    prose = [(k, _text(rnd, "aa", rnd.randint(60, 200)), "aa", f"prose{k % 3}") for k in range(420)]
+    table = lambda: " ".join(w + rnd.choice(["", " |", " |"]) for w in _text(rnd, "aa", rnd.randint(60, 200)).split())
+    tables = [(1000 + k, table(), "aa", "tables") for k in range(40)]
+    junk = [(2000 + k, " ".join(w + "##" for w in _text(rnd, "aa", 60).split()), "aa", "prose0") for k in range(9)]
+    lone = [(3000, junk[0][1], "aa", "lone"), (3001, prose[0][1], "aa", None)]
+    kept = {r.id for r in outliers.quality_rules(make_docs([*prose, *tables, *junk, *lone])).filter("kept").collect()}
+    assert {r[0] for r in tables} <= kept
+    assert np.mean([r[0] in kept for r in prose]) > 0.99
+    assert not kept & {3000, *(r[0] for r in junk)} and 3001 in kept
+
+
 def test_robust_estimate_ignores_a_far_quarter(spark):
     rng = np.random.default_rng(1)
     near = rng.multivariate_normal([1, -2], [[2, 0.8], [0.8, 1]], 3000)
