@@ -6,7 +6,8 @@ at sign, all that such data can consist of. Neighbouring words share a
 potential, and so do words that repeat, or end in the same seven digits,
 however far apart: the skip edges. What the patterns found is given. Loopy
 message passing carries it along the edges, so that a number that is plain
-once is also found where it is written short. The field is trained on a
+once is also found where it is written short. Texts in which the patterns find
+nothing are labelled too, by what their words look like. The field is trained on a
 bounded sample, with the patterns as its teacher.
 """
 
@@ -159,7 +160,7 @@ class Field(NamedTuple):
         return raised / raised.sum(axis=1, keepdims=True)
 
 
-def train_field(rows: np.ndarray, steps: int = 300, rate: float = 0.5, prior: float = 4.0, seed: int = 5) -> Field:
+def train_field(rows: np.ndarray, steps: int = 3000, rate: float = 0.5, prior: float = 4.0, seed: int = 5) -> Field:
     """Fit the field by pseudo-likelihood: each word given its neighbours.
 
     A row holds a word's label, then its features, then how many neighbours
@@ -170,7 +171,6 @@ def train_field(rows: np.ndarray, steps: int = 300, rate: float = 0.5, prior: fl
     k = len(KINDS) + 1
     f = len(describe(""))
     own, chain, start = np.zeros((f, k)), np.zeros((k, k)), prior * np.eye(k)
-    start[0, 0] = 0
     skip = start.copy()
     if not len(rows):
         own[0, 0] = 5.0
@@ -217,8 +217,10 @@ def learn_field(docs: DataFrame, text_col: str = "text") -> Field:
 
 def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
     """What the field finds beside the spans of the patterns."""
+    if not MARKED.search(text):
+        return []
     graph = build_graph(text, spans)
-    if not len(graph.skip) or not graph.labels.any():
+    if not graph.spans:
         return []
     chances = field.probabilities(graph)
     best, joined = chances.argmax(axis=1), {int(b) for _, b in graph.chain}
@@ -251,7 +253,7 @@ def find_personal_data(docs: DataFrame, field: Field, id_col: str = "doc_id", te
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 base = pattern_spans(text)
-                more = added_spans(text, base, field) if base else []
+                more = added_spans(text, base, field)
                 rows.append([*(sum(s[0] == k for s in base) for k in KINDS), written(base), written(base + more)])
             columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:4]] + [pa.array(c, pa.string()) for c in list(zip(*rows))[4:]]
             if rows:

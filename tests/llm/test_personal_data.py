@@ -43,6 +43,7 @@ def test_repeated_numbers_get_the_same_label(spark, make_docs, odd_rows):
     text = "Call +1 (706) 555-0138 today. Later, 555-0138 is busy; version 706 is out."
     base = P.pattern_spans(text)
     assert [text[s:e] for _, s, e in P.added_spans(text, base, field)] == ["555-0138"]
+    assert P.added_spans("Call 706-555-0138 today. Later, 706-555-0138 is busy.", [], field) == [("phone", 5, 17), ("phone", 32, 44)]
     rows = [*odd_rows, (80, text), (81, "Nothing here but 12 eggs and 555-0138.")]
     got = P.find_personal_data(make_docs(rows), field).collect()
     assert len(got) == len(rows)
@@ -51,6 +52,21 @@ def test_repeated_numbers_get_the_same_label(spark, make_docs, odd_rows):
     assert by_id[81].spans == "" and by_id[1].n_email == 0
 
 
+def test_data_that_no_pattern_finds(make_docs):
+    # made-up orders; every number and address is invented
+    rnd = random.Random(3)
+    number = lambda n: "".join(rnd.choices("0123456789", k=n))
+    card = lambda: next(c for c in iter(lambda: "4" + number(15), None) if P.luhn(c))
+    other = lambda: next(c for c in iter(lambda: "4" + number(15), None) if not P.luhn(c))
+    docs = make_docs([(k, f"Card {card()} paid order {other()} of 2023 with 12 or {number(5)} parts, version 1.{k % 9}. "
+                          f"Call +1 (706) 555-{number(4)} or write to a{k}@example.com from 10.0.0.{k % 250}.") for k in range(300)])
+    texts = ["Pay with 4539/1488/0343/6467 today.", "In 2023 and again in 2023 we had 12 parts, then 12 more.",
+             "Order 4539148803436468 is late."]
+    assert not any(P.pattern_spans(t) for t in texts)
+    got = P.find_personal_data(make_docs(list(enumerate(texts))), P.learn_field(docs)).collect()
+    assert {r.id: r.spans for r in got} == {0: "card:9:28", 1: "", 2: ""}
+
+
 def test_no_documents(make_docs):
     empty = make_docs([(1, "a")]).limit(0)
     assert P.find_personal_data(empty, P.learn_field(empty)).count() == 0
