@@ -24,12 +24,15 @@ from roadsnap.session import materialize
 
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
+#: Covariance of normal documents in six statistics against that of their core:
+#: CORE / P(chi-square with 8 degrees <= 7.84, its CORE quantile with 6).
+CORE_SPREAD = 1.36
 STEPS = 6
 #: Documents that the wider estimate counts for when it is blended in.
 PRIOR_ROWS = 100
-#: Squared distance beyond which a document is rejected. Of normal statistics,
-#: one document in ten million lies there.
-FAR = 50.0
+#: Squared distance beyond which a document is rejected: the 0.9999 quantile of
+#: chi-square with 6 degrees of freedom, one for each statistic.
+FAR = 27.86
 #: Words of average text that are mixed into a statistic, so that short texts
 #: don't look odd by chance.
 PRIOR_WORDS = 50
@@ -67,8 +70,8 @@ def blend(n: float, own: tuple[np.ndarray, np.ndarray], wider: tuple[np.ndarray,
     """Centre and covariance of n documents mixed with PRIOR_ROWS wider ones.
 
     The distance between both centres counts as spread. So a source whose
-    texts are all unusual keeps them, unless it has just one or two, which
-    tell nothing about what is usual there.
+    texts are all unusual keeps them, unless it has four or fewer, which tell
+    little about what is usual there.
     """
     share, off = n / (n + PRIOR_ROWS), own[0] - wider[0]
     return wider[0] + share * off, share * own[1] + (1 - share) * wider[1] + share * (1 - share) * np.outer(off, off)
@@ -80,6 +83,8 @@ def blended_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
     d = len(names)
     found = robust_estimates(rows.select(F.explode("bins").alias("bin"), *names), names, floors)
     level = lambda k: found.select(F.col("bin").alias(f"bin{k}"), F.struct("n", "centre", "inverse").alias(f"level{k}"))
+    least = np.diag(np.square(floors))
+    whole = lambda inverse: least + CORE_SPREAD * (np.linalg.inv(np.array(inverse).reshape(d, d)) - least)
     chains = rows.select(*[F.col("bins")[k].alias(f"bin{k}") for k in range(3)]).distinct()
     for k in range(3):
         chains = chains.join(level(k), f"bin{k}")
@@ -88,7 +93,7 @@ def blended_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
         for b in batches:
             centres, inverses = [], []
             for levels in zip(b["level2"], b["level1"], b["level0"]):
-                parts = [(x["n"], (np.array(x["centre"]), np.linalg.inv(np.array(x["inverse"]).reshape(d, d)))) for x in levels]
+                parts = [(x["n"], (np.array(x["centre"]), whole(x["inverse"]))) for x in levels]
                 known = parts[0][1]
                 for n, own in parts[1:]:
                     known = blend(n, own, known)

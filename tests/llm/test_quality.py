@@ -119,6 +119,18 @@ def test_small_source_of_unusual_texts(make_docs):
     assert not kept & {3000, *(r[0] for r in junk)} and 3001 in kept
 
 
+def test_short_junk_is_told_from_short_texts(make_docs):
+    # made-up texts; in the junk every word is written twice
+    half = outliers.FAR / 2
+    assert np.exp(-half) * (1 + half + half**2 / 2) == pytest.approx(1e-4, rel=0.01)
+    rnd = random.Random(4)
+    words = lambda n: ["".join(rnd.choices(SYLLABLES["aa"], k=6)) for _ in range(n)]
+    clean = [(k, " ".join(words(rnd.choice([12, 20, 40, 200]))), "aa", "s") for k in range(300)]
+    junk = [(1000 + k, " ".join(w for w in words(20 + k) for _ in range(2)), "aa", "s") for k in range(10)]
+    kept = {r.id for r in outliers.quality_rules(make_docs([*clean, *junk])).filter("kept").collect()}
+    assert kept == {r[0] for r in clean}
+
+
 def test_robust_estimate_ignores_a_far_quarter(spark):
     rng = np.random.default_rng(1)
     near = rng.multivariate_normal([1, -2], [[2, 0.8], [0.8, 1]], 3000)
