@@ -268,28 +268,24 @@ def build_quadtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "
     return widen(cells, cfg.ext)
 
 
-def quadtree_get_cell(leaves: DataFrame, cfg: MatchConfig, pids: list[str]) -> DataFrame:
-    """Rows of the given path ids. 'r' is the widened root (the bounds
-    widened by ext). An id naming no leaf raises ValueError."""
-    spark = leaves.sparkSession
-    wanted = [p for p in pids if p != "r"]
-    found = leaves.where(F.col("pid").isin(wanted)) if wanted else leaves.limit(0)
-    got = {r["pid"] for r in found.select("pid").collect()}
-    missing = [p for p in wanted if p not in got]
+def quadtree_get_cell(leaves: DataFrame, cfg: MatchConfig, pids: DataFrame | list[str]) -> DataFrame:
+    """Rows of the given path ids, a list or a column `pid`. 'r' is the
+    widened root (the bounds widened by ext). An id naming no leaf raises
+    ValueError, which names ten such ids at most."""
+    if isinstance(pids, list):
+        pids = leaves.sparkSession.createDataFrame([(p,) for p in pids], "pid string")
+    pids = pids.select("pid").distinct()
+    is_root = F.col("pid").eqNullSafe("r")
+    wanted = pids.where(~is_root)
+    missing = [r["pid"] for r in wanted.join(leaves.select("pid"), "pid", "left_anti").limit(10).collect()]
     if missing:
         raise ValueError(f"no quadtree leaf with id {missing}")
-    cols = ["pid", "depth", "min_x", "min_y", "max_x", "max_y", "x0", "y0", "x1", "y1"]
-    out = found.select(*cols)
-    if "r" in pids:
-        b, e = cfg.bounds, cfg.ext
-        root = spark.createDataFrame(
-            [("r", 0, b.min_x, b.min_y, b.max_x, b.max_y,
-              b.min_x - e, b.min_y - e, b.max_x + e, b.max_y + e)],
-            "pid string, depth int, min_x double, min_y double, max_x double, max_y double, "
-            "x0 double, y0 double, x1 double, y1 double",
-        )
-        out = out.unionByName(root)
-    return out
+    b, e = cfg.bounds, cfg.ext
+    root = {"min_x": b.min_x, "min_y": b.min_y, "max_x": b.max_x, "max_y": b.max_y,
+            "x0": b.min_x - e, "y0": b.min_y - e, "x1": b.max_x + e, "y1": b.max_y + e}
+    found = leaves.join(wanted, "pid", "left_semi").select("pid", "depth", *root)
+    return found.unionByName(pids.where(is_root).select(
+        "pid", F.lit(0).alias("depth"), *[F.lit(float(v)).alias(c) for c, v in root.items()]))
 
 
 # --------------------------------------------------------------- k-d tree

@@ -122,8 +122,8 @@ def quadtree_get_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every leaf by its path id, and the root 'r'."""
     inp = Inputs(spark, data_dir)
     leaves = inp.leaves
-    ids = [r["pid"] for r in leaves.select("pid").collect()] + ["r"]
-    return C.quadtree_get_cell(leaves, inp.cfg, list(dict.fromkeys(ids)))
+    root = spark.range(1).select(F.lit("r").alias("pid"))
+    return C.quadtree_get_cell(leaves, inp.cfg, leaves.select("pid").unionByName(root))
 
 
 def quadtree_assign_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,18 @@ def test_quadtree_root_only_and_errors(spark):
         C.quadtree_get_cell(leaves, cfg, ["r-nw-xx"])
 
 
+def test_quadtree_cells_by_a_table_of_ids(spark):
+    cfg = MatchConfig(bounds=SQUARE, ext=0.5, capacity=1, depth=4)
+    points = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (3.5, 0.5)], "x double, y double")
+    leaves = C.build_quadtree(points, cfg)
+    ids = leaves.select("pid").union(spark.createDataFrame([("r",), ("r",)], "pid string"))
+    got = {r.pid: r for r in C.quadtree_get_cell(leaves, cfg, ids).collect()}
+    assert set(got) == {r.pid for r in leaves.collect()} | {"r"}
+    assert got["r"].depth == 0 and got["r"].x0 == got["r"].min_x - 0.5
+    with pytest.raises(ValueError, match="r-nw-xx"):
+        C.quadtree_get_cell(leaves, cfg, ids.union(spark.createDataFrame([("r-nw-xx",)], "pid string")))
+
+
 def test_quadtree_path_ids(spark):
     cfg = MatchConfig(bounds=SQUARE, ext=0.0, capacity=1, depth=1)
     pts = spark.createDataFrame([(0.5, 3.5), (3.5, 3.5), (0.5, 0.5), (3.5, 0.5)] * 2, "x double, y double")
