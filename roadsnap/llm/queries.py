@@ -6,7 +6,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsnap.llm import bpe, exact_dedup, language, mixing, outliers, personal_data, rule_ensemble, simhash, substring_dedup, token_store
+from roadsnap.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    merge_replay,
+    middle,
+    mixing,
+    outliers,
+    personal_data,
+    rule_ensemble,
+    simhash,
+    substring_dedup,
+    token_store,
+)
 from roadsnap.session import load_table, scratch_path
 
 #: Source weights, dealt in turn to the sources in code point order.
@@ -110,3 +123,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_email", "n_ip", "n_card", "n_phone",
         F.sha2("base_spans", 256).alias("base_sha256"), "spans",
     )
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-level token ids and the bytes that they decode to, as digests."""
+    ranks = merge_replay.read_ranks()
+    coded = merge_replay.encode_documents(load_table(spark, data_dir, "documents"), ranks)
+    return merge_replay.decode_documents(coded, ranks).select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle part moved to the end, and moved back."""
+    moved = middle.move_middle(load_table(spark, data_dir, "documents"))
+    return moved.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
