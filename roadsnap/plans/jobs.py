@@ -26,7 +26,8 @@ from roadsnap.sources import fixes as FX
 from roadsnap.sources import osm
 from roadsnap.sources import results as RS
 from roadsnap.sources import sinks
-from roadsnap.sources.trajectories import REJECT_COLUMNS
+from roadsnap.sources.files import read_map_files, read_trajectory_files
+from roadsnap.sources.trajectories import REJECT_COLUMNS, Layout, explode_parsed, explode_points, parse_lines
 
 log = logging.getLogger("roadsnap.jobs")
 
@@ -67,6 +68,59 @@ def run_batch_match(spark: SparkSession, data_dir: str, out_dir: str,
     return everything.select(*MATCH_OUT)
 
 
+NODES, EDGES = "POINT-TO-NODE", "POINT-TO-EDGE"
+
+
+def run_file_match(spark: SparkSession, data: str, sample: str, road_map: str, out_dir: str,
+                   techniques: tuple[str, ...] = (NODES,), cfg: MatchConfig = DEFAULT) -> DataFrame:
+    """Match trajectory files to the roads of map extract files.
+
+    Each folder of `data` is a batch. The index is built from the
+    trajectories below `sample` alone. Every technique gives one result folder
+    per batch. An unknown technique, a missing path or a sample without points
+    is an error, and nothing is written then. Returns technique, batch,
+    point_id, node_id and distance.
+    """
+    if unknown := set(techniques) - {NODES, EDGES}:
+        raise ValueError(f"unknown techniques: {sorted(unknown)}")
+    lines, drawn, extract = read_trajectory_files(spark, data), read_trajectory_files(spark, sample), read_map_files(spark, road_map)
+    leaves = materialize(C.build_quadtree(materialize(explode_points(drawn), "sample-points"), cfg), "leaves")
+    if not leaves.agg(F.sum("sample_points")).first()[0]:
+        raise ValueError(f"no points to build the index from: {sample}")
+    parsed = materialize(parse_lines(lines), "parsed-lines")
+    parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    points, nodes = materialize(explode_parsed(parsed), "points"), materialize(osm.parse_nodes(extract), "nodes")
+    for technique in techniques:
+        if technique == NODES:
+            matches = M.match_nodes(points, nodes, leaves, tiled=cfg)
+        else:
+            segments = materialize(osm.edges_from(osm.way_members(extract), nodes), "edges")
+            matches = M.match_edges(points, segments, leaves, tiled=cfg)
+        sinks.write_batches(matches.select(*MATCH_OUT), f"{out_dir}/matches/technique={technique}")
+        stored = spark.read.schema(MATCH_SCHEMA).parquet(f"{out_dir}/matches/technique={technique}")
+        sinks.write_batch_results(stored, f"{out_dir}/results/{technique}")
+    everything = spark.read.schema(f"{MATCH_SCHEMA}, technique string").parquet(f"{out_dir}/matches")
+    return everything.where(F.col("technique").isin(*techniques)).select("technique", *MATCH_OUT)
+
+
+def run_layout_import(spark: SparkSession, folders: dict[str, tuple[str, Layout]], out_dir: str) -> DataFrame:
+    """Read trajectory files by their layouts and store their points.
+
+    `folders` has a path and a layout for each layout's name. Lines that can't
+    be read go to the quarantine. Returns layout, batch, traj_id, seq, x, y
+    and time; repeated lines and reused ids give rows of their own.
+    """
+    for name, (path, layout) in folders.items():
+        parsed = materialize(parse_lines(read_trajectory_files(spark, path), layout=layout), "parsed-lines")
+        parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine/layout={name}")
+        explode_parsed(parsed).select("batch", "traj_id", "seq", "x", "y", "time").write.mode("overwrite").parquet(
+            f"{out_dir}/points/layout={name}")
+    schema = "batch string, traj_id string, seq int, x double, y double, time bigint, layout string"
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/points").where(F.col("layout").isin(*folders))
+    return stored.select("layout", "batch", "traj_id", "seq", "x", "y", "time")
+
+
 def run_serial_match(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """All batches as one dataset, exhaustive match, one sorted folder."""
     inp = Inputs(spark, data_dir)

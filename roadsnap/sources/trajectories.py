@@ -8,7 +8,9 @@ it; lines of tens of thousands of characters are processed whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,29 @@ POINT_COLUMNS = ["line_id", "batch", "traj_id", "seq", "point_id", "x", "y", "ti
 REJECT_COLUMNS = ["line_id", "batch", "file", "value", "reason"]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a line of a trajectory file is laid out.
+
+    delimiter  text between fields
+    order      the fields of a point: x, y and t; others are skipped
+    decimals   digits after the point that coordinates keep; None: all
+    quoted     the id stands in double quotes if it needs to, a quote in it doubled
+    """
+
+    delimiter: str = ","
+    order: tuple[str, ...] = ("x", "y", "t")
+    decimals: int | None = None
+    quoted: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.delimiter or any(self.order.count(f) != 1 for f in "xyt"):
+            raise ValueError(f"a layout needs a delimiter and each of x, y and t once: {self}")
+
+
+STANDARD = Layout()
+
+
 def bind(value: Column, body) -> Column:
     """Evaluate `value` once per row and pass it to `body` as a lambda variable.
 
@@ -41,10 +66,19 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _fields(value: Column) -> Column:
+def fields(value: Column, layout: Layout = STANDARD) -> Column:
     """Trimmed fields of a line, without one final empty field."""
+    def cut(text: Column) -> Column:
+        parts = F.split(text, f"\\Q{layout.delimiter}\\E")
+        return F.transform(parts, lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
+
     trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-    raw = F.transform(F.split(trimmed, ","), lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
+    raw = cut(trimmed)
+    if layout.quoted:
+        id_ = F.regexp_extract(trimmed, r'^"((?:[^"]++|"")*+)"', 1)
+        rest = F.regexp_replace(trimmed, r'^"(?:[^"]++|"")*+"', "")
+        raw = F.when(trimmed.startswith('"'), F.concat(F.array(F.replace(id_, F.lit('""'), F.lit('"'))),
+                                                       F.slice(cut(rest), 2, 1 << 30))).otherwise(raw)
     return bind(
         raw,
         lambda r: F.when(
@@ -53,20 +87,44 @@ def _fields(value: Column) -> Column:
     )
 
 
-def _typed_points(f: Column, n_points: Column) -> Column:
+def format_line(traj_id: Column, points: Column, layout: Layout) -> Column:
+    """A line of the given layout from an id and an array of points whose
+    fields x, y and t are text; other fields of the layout stay empty."""
+    d = F.lit(layout.delimiter)
+    if layout.quoted:
+        needed = traj_id.contains(layout.delimiter) | traj_id.startswith('"')
+        escaped = F.concat(F.lit('"'), F.replace(traj_id, F.lit('"'), F.lit('""')), F.lit('"'))
+        traj_id = F.when(needed, escaped).otherwise(traj_id)
+    one = lambda p: F.concat(*[F.concat(d, p[f] if f in ("x", "y", "t") else F.lit("")) for f in layout.order])
+    return F.concat(traj_id, F.array_join(F.transform(points, one), ""))
+
+
+def _coordinate(text: Column, decimals: int | None) -> Column:
+    """A coordinate as a number; halves are rounded away from zero, as the
+    first digit that isn't kept says."""
+    number = text.try_cast("double")
+    if decimals is None:
+        return number
+    shown = F.regexp_extract(text, rf"^[+-]?[0-9]*(\.[0-9]{{0,{decimals + 1}}})?", 0)
+    return F.coalesce(F.round(shown.try_cast(f"decimal(38,{decimals + 1})"), decimals).cast("double"), number)
+
+
+def _typed_points(f: Column, n_points: Column, layout: Layout) -> Column:
     """Array of (x, y, time) for the fields after the id; a value that does
     not read as required is null."""
+    x, y, t = (layout.order.index(name) + 1 for name in ("x", "y", "t"))
+    width = len(layout.order)
     return F.transform(
         F.sequence(F.lit(0), n_points - 1),
         lambda i: bind(
             F.struct(
-                F.get(f, i * 3 + 1).alias("xs"),
-                F.get(f, i * 3 + 2).alias("ys"),
-                F.get(f, i * 3 + 3).alias("ts"),
+                F.get(f, i * width + x).alias("xs"),
+                F.get(f, i * width + y).alias("ys"),
+                F.get(f, i * width + t).alias("ts"),
             ),
             lambda p: F.struct(
-                F.when(p["xs"].rlike(DECIMAL_PATTERN), p["xs"].try_cast("double")).alias("x"),
-                F.when(p["ys"].rlike(DECIMAL_PATTERN), p["ys"].try_cast("double")).alias("y"),
+                F.when(p["xs"].rlike(DECIMAL_PATTERN), _coordinate(p["xs"], layout.decimals)).alias("x"),
+                F.when(p["ys"].rlike(DECIMAL_PATTERN), _coordinate(p["ys"], layout.decimals)).alias("y"),
                 F.when(p["ts"].rlike(INTEGER_PATTERN), p["ts"].try_cast("bigint")).alias("time"),
             ),
         ),
@@ -85,18 +143,18 @@ def _is_bad(p: Column) -> Column:
     )
 
 
-def _parse(f: Column) -> Column:
+def _parse(f: Column, layout: Layout) -> Column:
     """Struct (traj_id, reason, pts) of one line's field array."""
-    n_fields = F.size(f)
-    shape_ok = (n_fields > 1) & (F.get(f, 0) != F.lit("")) & (((n_fields - 1) % 3) == 0)
-    typed = F.when(shape_ok, _typed_points(f, ((n_fields - 1) / 3).cast("int")))
+    n_fields, width = F.size(f), len(layout.order)
+    shape_ok = (n_fields > 1) & (F.get(f, 0) != F.lit("")) & (((n_fields - 1) % width) == 0)
+    typed = F.when(shape_ok, _typed_points(f, ((n_fields - 1) / width).cast("int"), layout))
     return bind(
         typed,
         lambda t: F.struct(
             F.when(n_fields > 0, F.get(f, 0)).alias("traj_id"),
             F.when(n_fields == 0, F.lit("empty"))
             .when((n_fields == 1) | (F.get(f, 0) == F.lit("")), F.lit("no_points"))
-            .when(((n_fields - 1) % 3) != 0, F.lit("field_count"))
+            .when(((n_fields - 1) % width) != 0, F.lit("field_count"))
             .when(F.exists(t, _is_bad), F.lit("bad_number"))
             .alias("reason"),
             t.alias("pts"),
@@ -104,7 +162,7 @@ def _parse(f: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, value_col: str = "value", layout: Layout = STANDARD) -> DataFrame:
     """Add `traj_id`, `reason` (null for a readable line) and `pts`.
 
     `pts` is the array of points of a readable line, in line order; it is
@@ -112,7 +170,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     'no_points', 'field_count', 'bad_number'. The whole parse is one
     expression over the line, evaluated once per row.
     """
-    parsed = lines.withColumn("_p", bind(_fields(F.col(value_col)), _parse))
+    parsed = lines.withColumn("_p", bind(fields(F.col(value_col), layout), lambda f: _parse(f, layout)))
     return parsed.select(
         *[c for c in lines.columns],
         F.col("_p.traj_id").alias("traj_id"),
@@ -160,23 +218,6 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def read_trajectory_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read trajectory text files laid out as `<path>/<batch>/<file>`.
-
-    Gives the same columns as the stored line table (line_id, batch, file,
-    value). line_id is derived from the file path and byte offset order and
-    is unique within the read.
-    """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
-    file_path = F.col("_metadata.file_path")
-    return df.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1).alias("batch"),
-        F.regexp_extract(file_path, r"([^/]+)$", 1).alias("file"),
-        F.col("value"),
-    )
-
-
 def replicate(points: DataFrame, k: int) -> DataFrame:
     """k renamed copies of every point: traj_id becomes `<traj_id>#<copy>`.
 

@@ -35,15 +35,18 @@ MATCH_OUT = ["batch", "point_id", "node_id", "distance"]
 FIX_MATCH_OUT = ["fix_id", "traj_id", "seq", "node_id", "distance"]
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str, schema,
-                max_files: int = 1) -> DataFrame:
-    """Parquet files of `folder` matching `glob`, as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", glob)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 64) -> DataFrame:
+    """The table `<data_dir>/<name>.parquet` as a stream of its files, at most
+    `max_files` of them a micro-batch. The table is a folder, as Spark writes
+    it, or a single file. A stream can only watch folders, so a single file is
+    picked out of the one around it."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
+    files = table.inputFiles()
+    if len(files) == 1 and files[0].split("/")[-2:-1] != [f"{name}.parquet"]:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -194,11 +197,6 @@ def resolve_fix_matches(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------- (spark, data_dir) forms
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    return file_stream(spark, data_dir, f"{name}.parquet", schema)
-
-
 def _static_index(inp: Inputs, out_dir: str, cfg: MatchConfig) -> tuple[DataFrame, DataFrame]:
     spark = inp.spark
     inp.nodes.write.mode("overwrite").parquet(f"{out_dir}/static/nodes")
@@ -210,7 +208,7 @@ def _static_index(inp: Inputs, out_dir: str, cfg: MatchConfig) -> tuple[DataFram
 def stream_explode_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trajectory lines as a stream into the points table and quarantine."""
     out = scratch_path(spark, "stream-points")
-    explode_lines_stream(spark, _table_stream(spark, data_dir, "track_lines"), out)
+    explode_lines_stream(spark, table_stream(spark, data_dir, "track_lines"), out)
     return _read_log(spark, f"{out}/points", POINTS_LOG_SCHEMA).select(*POINT_COLUMNS)
 
 
@@ -218,14 +216,14 @@ def stream_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trajectory lines as a stream, matched against static nodes and leaves."""
     out = scratch_path(spark, "stream-match-lines")
     nodes, leaves = _static_index(Inputs(spark, data_dir), out, DEFAULT)
-    match_lines_stream(spark, _table_stream(spark, data_dir, "track_lines"), nodes, leaves, out, DEFAULT)
+    match_lines_stream(spark, table_stream(spark, data_dir, "track_lines"), nodes, leaves, out, DEFAULT)
     return resolve_point_matches(spark, out)
 
 
 def stream_clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fix feed as a stream into the clean fixes table (and quarantine)."""
     out = scratch_path(spark, "stream-clean-fixes")
-    clean_fixes_stream(spark, _table_stream(spark, data_dir, "gps_fixes"), out)
+    clean_fixes_stream(spark, table_stream(spark, data_dir, "gps_fixes"), out)
     return store_fixes(spark, out)
 
 
@@ -233,5 +231,5 @@ def stream_match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fix feed as a stream, matched continuously, one match per fix."""
     out = scratch_path(spark, "stream-match-fixes")
     nodes, leaves = _static_index(Inputs(spark, data_dir), out, DEFAULT)
-    match_fixes_stream(spark, _table_stream(spark, data_dir, "gps_fixes"), nodes, leaves, out, DEFAULT)
+    match_fixes_stream(spark, table_stream(spark, data_dir, "gps_fixes"), nodes, leaves, out, DEFAULT)
     return resolve_fix_matches(spark, out)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadsnap.operators import evaluate as EV
-from roadsnap.plans import queries
+from roadsnap.plans import jobs, queries
 from roadsnap.plans.inputs import Inputs
 from roadsnap.session import checkpoint_dir
 from roadsnap.sources import fixes as FX
@@ -56,6 +56,18 @@ def test_fix_streams_in_several_micro_batches_equal_the_batch(spark, data_root,
     assert _rows(spark.read.parquet(f"{tmp_path}/clean/quarantine")) == _rows(FX.quarantine_fixes(rows))
 
 
+def test_streams_read_tables_of_several_files(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name in ("track_lines", "gps_fixes", "osm_text"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream, batch in [(pipelines.stream_explode_points, queries.explode_points),
+                          (pipelines.stream_match_lines, queries.match_node),
+                          (pipelines.stream_clean_fixes, jobs.clean_fixes),
+                          (pipelines.stream_match_fixes, queries.match_fixes)]:
+        want = _rows(batch(spark, data_dir))
+        assert want and _rows(stream(spark, str(tmp_path))) == want == _rows(stream(spark, data_dir))
+
+
 def test_first_delivery_decides(spark, tmp_path):
     # made-up fix that is unusable at first and delivered again with a position
     at = dt.datetime(2026, 3, 2, 8)
