@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
@@ -47,11 +47,16 @@ class MergeReplay:
     def __init__(self, ranks: bytes, pattern: str = WORDS) -> None:
         self.pattern = regex.compile(pattern)
         rank = {base64.b64decode(token): int(r) for token, r in map(bytes.split, ranks.splitlines()) if token}
-        self.token = {r: token for token, r in rank.items()}
+        self.rank = rank
+        # All tokens side by side, for decoding.
+        self.size = np.zeros(max(rank.values()) + 1, np.int64)
+        self.size[list(rank.values())] = [len(token) for token in rank]
+        self.start = np.cumsum(self.size) - self.size
+        self.tokens = np.frombuffer(b"".join(sorted(rank, key=rank.get)), np.uint8)
         self.single = np.array([rank[bytes([b])] for b in range(256)])
         # Two neighbours merge if their bytes together are a token, however
         # that token is cut. A pair is one number: left times `base` plus right.
-        self.base = max(self.token) + 1
+        self.base = len(self.size)
         self.merged = {
             rank[token[:cut]] * self.base + rank[token[cut:]]: r
             for token, r in rank.items()
@@ -64,7 +69,7 @@ class MergeReplay:
                 self.first[a, b] = self.merged.get(int(self.single[a] * self.base + self.single[b]), -1)
         self.known: dict[str, bytes] = {}
 
-    def replay(self, words: list[bytes]) -> list[bytes]:
+    def replay(self, words: Sequence[bytes]) -> list[bytes]:
         """The token ids of non-empty words, as little-endian 32-bit integers."""
         text = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words])
@@ -86,25 +91,27 @@ class MergeReplay:
         heapify(queue)
         while queue:
             now = heappop(queue)
-            places = sorted(index.pop(now))
+            places, first = index.pop(now), now * base
+            places.sort()
             for k, i in enumerate(places):
                 if rank[i] != now:
                     continue  # a neighbour was merged away since
-                lower = False
-                gone = after[i]
+                gone, left, lowest = after[i], before[i], now
+                right = after[i] = after[gone]
                 token[i], token[gone], rank[gone] = now, -1, -1
-                right, left = after[gone], before[i]
-                after[i], rank[i] = right, -1
                 if right >= 0:
                     before[right] = i
-                    new = rank[i] = merged(now * base + token[right], -1)
+                    new = rank[i] = merged(first + token[right], -1)
                     if new >= 0:
                         if new in index:
                             index[new].append(i)
                         else:
                             index[new] = [i]
                             heappush(queue, new)
-                        lower = new < now
+                        if new < lowest:
+                            lowest = new
+                else:
+                    rank[i] = -1
                 if left >= 0:
                     new = rank[left] = merged(token[left] * base + now, -1)
                     if new >= 0:
@@ -113,8 +120,9 @@ class MergeReplay:
                         else:
                             index[new] = [left]
                             heappush(queue, new)
-                        lower = lower or new < now
-                if lower:  # a token that can be cut in two ways: its turn is first
+                        if new < lowest:
+                            lowest = new
+                if lowest < now:  # a token that can be cut in two ways: its turn is first
                     if k + 1 < len(places):
                         index[now] = places[k + 1 :]
                         heappush(queue, now)
@@ -131,8 +139,12 @@ class MergeReplay:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list(words)
-        if new:
-            self.known.update(zip(new, self.replay([w.encode() for w in new])))
+        spelled = [w.encode() for w in new]
+        whole = [self.rank.get(s) for s in spelled]  # a word that is a token stays whole
+        self.known.update((w, r.to_bytes(4, "little")) for w, r in zip(new, whole) if r is not None)
+        if rest := [(w, s) for w, s, r in zip(new, spelled, whole) if r is None]:
+            words, spelled = zip(*rest)
+            self.known.update(zip(words, self.replay(spelled)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of whole texts, as little-endian 32-bit integers."""
@@ -155,9 +167,12 @@ class MergeReplay:
         settle()
         return codes
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that token ids stand for."""
-        return b"".join(map(self.token.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that token ids stand for, and where those of each end."""
+        size = self.size[ids]
+        ends = np.cumsum(size)
+        source = np.repeat(self.start[ids] - ends + size, size) + np.arange(size.sum())
+        return self.tokens[source], ends
 
 
 _loaded: dict[int, MergeReplay] = {}
@@ -195,8 +210,12 @@ def decode_documents(coded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load(ranks)
-        for batch in slices(batches, 4 << 20):
-            texts = pa.array([coder.decode(ids) for ids in batch.column("ids").to_pylist()], pa.binary())
+        for batch in slices(batches):
+            lists = batch.column("ids")
+            bounds = lists.offsets.to_numpy()
+            text, ends = coder.decode(lists.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]])
+            bounds = np.r_[0, ends][bounds - bounds[0]].astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["id", "ids", "decoded"])
 
     coded = coded.select("id", "ids")

@@ -20,8 +20,7 @@ def coder():
 
 @pytest.fixture(scope="module")
 def library(coder):
-    ranks = {token: rank for rank, token in coder.token.items()}
-    return tiktoken.Encoding("plain", pat_str=merge_replay.WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("plain", pat_str=merge_replay.WORDS, mergeable_ranks=coder.rank, special_tokens={})
 
 
 def _ids(code):
@@ -36,7 +35,7 @@ def test_random_texts(coder, library, monkeypatch):
     texts += ["ab" * 5_000, "=-" * 5_000, "".join(rnd.choices("abcde", k=5_000))]
     for text, code in zip(texts, coder.encode(texts)):
         assert _ids(code) == library.encode_ordinary(text)
-        assert coder.decode(_ids(code)) == text.encode()
+        assert coder.decode(np.frombuffer(code, "<i4"))[0].tobytes() == text.encode()
 
 
 def test_a_lower_rank_that_appears_late_comes_first():
