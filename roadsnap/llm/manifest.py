@@ -287,7 +287,9 @@ def verify(docs: DataFrame, manifest: Manifest, id_col: str = "doc_id", columns:
         return rows.select(["id", "leaf", "tree"]).append_column("proof", _proof_array(proofs)).append_column(
             "folded_root", pa.array(roots, pa.string()))
 
-    checked = found.filter("tree is not null").groupBy("tree", "block").cogroup(manifest.blocks.groupBy("tree", "block")).applyInArrow(
+    placed = found.filter("tree is not null")
+    needed = manifest.blocks.join(placed.select("tree", "block").distinct(), ["tree", "block"], "left_semi")
+    checked = placed.groupBy("tree", "block").cogroup(needed.groupBy("tree", "block")).applyInArrow(
         check, f"id {kind}, leaf string, tree long, proof {PROOF}, folded_root string")
     return checked.union(missing).join(manifest.trees, "tree", "left").select(
         "id", "leaf", "subroot", "root", "proof", "folded_root",

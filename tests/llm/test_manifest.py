@@ -55,6 +55,8 @@ def test_changed_documents_are_found(spark, tmp_path, levels):
         r = checked[k]
         assert (r.leaf, r.subroot, r.root) == (row_hash(k, source, lang, 5, text), roots[source], root)
         assert r.verified == (r.folded_root == root) == (k != 7)
+    few = manifest.verify(altered.filter("doc_id in (7, 8)"), stored).collect()
+    assert {r.id: r.verified for r in few} == {7: False, 8: True}
 
 
 def test_odd_rows(spark, make_docs, odd_rows, tmp_path):
