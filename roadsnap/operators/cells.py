@@ -193,6 +193,36 @@ def quad_rect(bounds: Bounds, depth: Column, cx: Column, cy: Column) -> list[Col
     ]
 
 
+def quad_position(cfg: MatchConfig, x: str = "x", y: str = "y") -> tuple[Column, Column]:
+    """Column and row of the deepest possible cell that a position is in."""
+    b, size = cfg.bounds, 2**cfg.depth
+
+    def index(v: str, low: float, span: float) -> Column:
+        return F.least(F.floor((F.col(v) - F.lit(low)) / F.lit(span) * F.lit(float(size))), F.lit(size - 1)).cast("long")
+
+    return index(x, b.min_x, b.width), index(y, b.min_y, b.height)
+
+
+def home_leaves(points: DataFrame, leaves: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y") -> DataFrame:
+    """Add `pid`, the one leaf of the unwidened quadtree that a point is in.
+
+    A leaf is known by its depth, column and row. A point knows its column and
+    row at every depth, so it looks for its leaf at each depth that leaves
+    have, by key. Points outside the bounds are absent.
+    """
+    b, size = cfg.bounds, F.pow(F.lit(2.0), F.col("depth"))
+    keys = leaves.select(
+        "pid", F.col("depth").alias("_d"),
+        F.round((F.col("min_x") - b.min_x) / b.width * size).cast("long").alias("_cx"),
+        F.round((F.col("min_y") - b.min_y) / b.height * size).cast("long").alias("_cy"))
+    depths = [F.lit(r["depth"]) for r in leaves.select("depth").distinct().collect()]
+    ix, iy = quad_position(cfg, x, y)
+    placed = points.where(inside(b, x, y)).withColumn("_ix", ix).withColumn("_iy", iy).withColumn("_d", F.explode(F.array(*depths)))
+    placed = placed.withColumn("_cx", F.expr(f"shiftright(_ix, {cfg.depth} - _d)")).withColumn(
+        "_cy", F.expr(f"shiftright(_iy, {cfg.depth} - _d)"))
+    return placed.join(keys, ["_d", "_cx", "_cy"]).drop("_d", "_cx", "_cy", "_ix", "_iy")
+
+
 def quad_level_counts(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y") -> DataFrame:
     """Sample counts of every non-empty quadtree cell at every level.
 
@@ -200,14 +230,10 @@ def quad_level_counts(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str
     partial counts); coarser levels are sums over that small table.
     Columns: d, cx, cy, n.
     """
-    b, D = cfg.bounds, cfg.depth
-    size = float(2**D)
-    ix = F.least(F.floor((F.col(x) - F.lit(b.min_x)) / F.lit(b.width) * F.lit(size)),
-                 F.lit(2**D - 1)).cast("long")
-    iy = F.least(F.floor((F.col(y) - F.lit(b.min_y)) / F.lit(b.height) * F.lit(size)),
-                 F.lit(2**D - 1)).cast("long")
+    D = cfg.depth
+    ix, iy = quad_position(cfg, x, y)
     deepest = (
-        sample.where(inside(b, x, y))
+        sample.where(inside(cfg.bounds, x, y))
         .select(ix.alias("ix"), iy.alias("iy"))
         .groupBy("ix", "iy")
         .agg(F.count(F.lit(1)).alias("n"))
