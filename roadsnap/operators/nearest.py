@@ -1,22 +1,20 @@
-"""Exact nearest-target search by expanding rings of grid cells.
+"""Exact nearest-target search over a grid of several levels.
 
 Targets (road nodes or segments) are keyed by the cells of a uniform grid
 sized so that a cell holds a few targets on average. A probe (a point, or a
 point copy restricted to the targets of one widened leaf) first meets the
 targets of the 3 x 3 cells around its own cell in an equi-join. Its best
 candidate is final when it is strictly nearer than anything outside the
-searched block can be (a lower bound from the block's geometry), or when
-the block already covers every cell where a candidate can lie. The few
-probes left search the next ring of cells, with a radius that grows
-fourfold each round. So:
-
-* no cross join and no all-pairs step: each probe meets the targets of a
-  few cells, and only unresolved probes widen their search;
-* the answer is exact for any data: termination is by proof or by having
-  searched everything that can hold a candidate;
-* every round is a plain equi-join on the cell key, so skewed cells are
-  split by AQE, and between rounds the state is written to the shared
-  checkpoint folder so a lost executor costs one round, not the search.
+searched block can be. The few probes left come down through coarser levels
+of the grid, which hold occupied cells only: at each level a probe keeps the
+cells that may still hold its nearest target, and at the last one it meets the
+targets of those. So:
+
+* no cross join and no all-pairs step: a probe meets a few cells at each
+  level, however far away its nearest target is, and never an empty one;
+* the answer is exact for any data: cells are left out by proof alone;
+* the number of steps is that of the levels, which grows with the logarithm of
+  the map's width.
 """
 
 from __future__ import annotations
@@ -25,13 +23,14 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsnap.session import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
-MAX_CELLS_PER_AXIS = 4096
+#: Only occupied cells take room, so this bounds nothing but the cell numbers.
+MAX_CELLS_PER_AXIS = 1 << 29
 
 
 @dataclass(frozen=True)
@@ -63,6 +62,17 @@ class Metric:
         return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+    def rect_upper_bound(self, x: Column, y: Column, rx0: Column, ry0: Column, rx1: Column, ry1: Column) -> Column:
+        """A value >= the distance from (x, y) to any point of the rectangle."""
+        dx, dy = F.greatest(F.abs(x - rx0), F.abs(x - rx1)), F.greatest(F.abs(y - ry0), F.abs(y - ry1))
+        if self.name == "euclidean":
+            return F.sqrt(dx * dx + dy * dy)
+        cos_max = F.when((ry0 <= 0) & (ry1 >= 0), 1.0).otherwise(F.greatest(F.cos(F.radians(ry0)), F.cos(F.radians(ry1))))
+        hav_lon = F.pow(F.sin(F.radians(F.least(dx, F.lit(180.0))) / 2), 2)
+        h = F.pow(F.sin(F.radians(dy) / 2), 2) + F.cos(F.radians(y)) * cos_max * hav_lon
+        return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
 def haversine(x: Column, y: Column, tx: Column, ty: Column) -> Column:
     """Great-circle distance in metres between (lon, lat) pairs in degrees."""
     p1, p2 = F.radians(y), F.radians(ty)
@@ -171,6 +181,8 @@ field of the lambda variable when targets are held in an array.
               region's strips)
     prepare   (x, y, t) -> dict of helper fields computed once per candidate
               before `measure`, which reads them through `t`
+    heights   (left, right) -> lowest and highest y that a target reaches
+              between two values of x; without it, those of its bounding box
     """
 
     df: DataFrame
@@ -181,14 +193,17 @@ field of the lambda variable when targets are held in an array.
     within: Callable[[Column, Column, Column, Column], Column]
     is_point: bool
     prepare: Callable[..., dict[str, Column]] | None = None
+    heights: Callable[[Column, Column], tuple[Column, Column]] | None = None
 
 
 def node_targets(nodes: DataFrame, metric: Metric = EUCLIDEAN,
                  with_position: bool = False) -> Targets:
     """Road nodes (node_id, lon, lat) as targets; ties to the smallest id.
-    With `with_position` the winner's lon and lat are returned as well."""
+    With `with_position` the winner's lon and lat are returned as well. Of
+    nodes at one position only that with the smallest id can win, so the
+    others are left out, however many there are."""
     return Targets(
-        df=nodes.select("node_id", "lon", "lat"),
+        df=nodes.groupBy("lon", "lat").agg(F.min("node_id").alias("node_id")).select("node_id", "lon", "lat"),
         bbox=("lon", "lat", "lon", "lat"),
         measure=lambda x, y, t: {"distance": metric.dist(x, y, t("lon"), t("lat"))},
         order=["node_id"],
@@ -226,6 +241,19 @@ def segment_measure(x: Column, y: Column, t: Callable[[str], Column] = F.col) ->
     }
 
 
+def _segment_heights(left: Column, right: Column) -> tuple[Column, Column]:
+    """Lowest and highest y of segment a-b between two values of x."""
+    slope = (F.col("by_") - F.col("ay")) / F.nullif(F.col("bx") - F.col("ax"), F.lit(0.0))
+
+    def at(x: Column) -> Column:
+        return F.col("ay") + (F.least(F.greatest(x, F.col("_sx0")), F.col("_sx1")) - F.col("ax")) * slope
+
+    low, high = F.least(at(left), at(right)), F.greatest(at(left), at(right))
+    # A little more than the exact range, so that rounding loses no cell.
+    return (F.coalesce(F.greatest(low - 1e-9, F.col("_sy0")), F.col("_sy0")),
+            F.coalesce(F.least(high + 1e-9, F.col("_sy1")), F.col("_sy1")))
+
+
 def segment_targets(edges: DataFrame, with_box: bool = False) -> Targets:
     """Road segments as targets; a segment is a candidate of a rectangle
     when its bounding box touches it; ties to the smallest (way_id, seq).
@@ -241,6 +269,7 @@ def segment_targets(edges: DataFrame, with_box: bool = False) -> Targets:
         bbox=("_sx0", "_sy0", "_sx1", "_sy1"),
         measure=segment_measure,
         prepare=segment_fraction,
+        heights=_segment_heights,
         order=["way_id", "seq"],
         payload=["edge_id", "node_id", "px", "py",
                  *(["_sx0", "_sy0", "_sx1", "_sy1"] if with_box else [])],
@@ -267,7 +296,8 @@ def nearest(
     `targets.within` for the rectangle in those probe columns. `region`
     names probe columns of a rectangle known to contain every candidate of
     the probe (for instance the bounding box of the targets of its cell);
-    the search then stops as soon as that region is covered. Returns the
+    the search then stops as soon as that region is covered; segments need one
+    beside `rect`. Returns the
     probe columns plus `distance`, the order and payload columns. Probes
     without any candidate are absent.
     """
@@ -287,10 +317,12 @@ def nearest(
     extent = (ext["x0"], ext["y0"], ext["x1"], ext["y1"])
     g = adaptive_grid(targets, extent, ext["n"], per_cell)
 
-    # Targets keyed by every grid cell their bounding box overlaps.
-    tcells = targets.df.withColumn(
-        "_tcx", F.explode(F.sequence(g.cx(F.col(bx0)), g.cx(F.col(bx1))))
-    ).withColumn("_tcy", F.explode(F.sequence(g.cy(F.col(by0)), g.cy(F.col(by1)))))
+    # Targets keyed by every grid cell they pass through, column by column.
+    tcells = targets.df.withColumn("_tcx", F.explode(F.sequence(g.cx(F.col(bx0)), g.cx(F.col(bx1)))))
+    low, high = F.col(by0), F.col(by1)
+    if targets.heights:
+        low, high = targets.heights(g.left(F.col("_tcx")), g.left(F.col("_tcx") + 1))
+    tcells = tcells.withColumn("_tcy", F.explode(F.sequence(g.cy(low), g.cy(high))))
     tcells = materialize(tcells, "ring-targets")
 
     px, py = F.col(x), F.col(y)
@@ -333,18 +365,14 @@ def nearest(
         ok = targets.within(*(F.col(c) for c in rect), F.col) if rect else F.lit(True)
         return F.when(F.col("_tcx").isNotNull() & ok, candidate(F.col))
 
-    def best_of(joined: DataFrame, keep: list[str], prev: str | None) -> DataFrame:
+    def best_of(joined: DataFrame, keep: list[str]) -> DataFrame:
         if targets.prepare:
             extra = targets.prepare(px, py, F.col)
             joined = joined.select("*", *[v.alias(k) for k, v in extra.items()])
-        agg = F.min(candidates(joined)).alias("_new")
         carried = [F.first(c).alias(c) for c in keep if c != "_pk"]
-        out = joined.groupBy("_pk").agg(agg, *carried)
-        if prev:
-            return out.withColumn("_best", F.least(F.col(prev), F.col("_new"))).drop("_new", prev)
-        return out.withColumnRenamed("_new", "_best")
+        return joined.groupBy("_pk").agg(F.min(candidates(joined)).alias("_best"), *carried)
 
-    # Round 1: the targets of the 3 x 3 cells around every grid cell are
+    # First the targets of the 3 x 3 cells around every grid cell are
     # gathered into one array per cell (a small aggregation over targets);
     # each probe meets the array of its own cell in an equi-join and takes
     # the least candidate with array functions, so the probes stay one row
@@ -375,41 +403,55 @@ def nearest(
     best = F.array_min(F.transform(cand, lambda e: candidate(lambda n: e[n])))
     state = joined.select(*state_cols, best.alias("_best"), F.lit(1).alias("_R"))
 
-    finished: list[DataFrame] = []
-    while True:
-        # The strip bound needs every candidate inside the candidate region:
-        # true for point targets, and for any target when the region is the
-        # targets' own extent or a given region.
-        strips = targets.is_point or region is not None or rect is None
-        state = _settle(state, g, metric, strips, x, y)
-        state = materialize(state, "ring-state")
-        finished.append(state.where("_done"))
-        pending = state.where(~F.col("_done")).drop("_done")
-        if pending.limit(1).count() == 0:
-            break
-        # Next ring: cells within the doubled radius, minus those searched.
-        pending = pending.withColumn("_Rn", F.col("_R") * 4 + 3)
-        ring_x = F.sequence(F.greatest(F.col("_hx") - F.col("_Rn"), F.col("_qlx")),
-                            F.least(F.col("_hx") + F.col("_Rn"), F.col("_qhx")))
-        ring_y = F.sequence(F.greatest(F.col("_hy") - F.col("_Rn"), F.col("_qly")),
-                            F.least(F.col("_hy") + F.col("_Rn"), F.col("_qhy")))
-        ring = pending.withColumn("_kx", F.explode(ring_x)).withColumn("_ky", F.explode(ring_y))
-        ring = ring.where(
-            (F.abs(F.col("_kx") - F.col("_hx")) > F.col("_R"))
-            | (F.abs(F.col("_ky") - F.col("_hy")) > F.col("_R"))
-        )
-        joined = ring.join(
-            tcells, (F.col("_kx") == F.col("_tcx")) & (F.col("_ky") == F.col("_tcy")), "left"
-        )
-        joined = joined.withColumnRenamed("_best", "_prev")
-        keep = [*state_cols, "_prev", "_Rn"]
-        state = best_of(joined, keep, "_prev").withColumnRenamed("_Rn", "_R")
-
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    result = result.where(F.col("_best").isNotNull())
-    return result.select(*probe_cols, *[F.col(f"_best.{c}").alias(c) for c in out_cols])
+    # The strip bound needs every candidate inside the candidate region: true
+    # for point targets, and for any target when the region is the targets' own
+    # extent or a given region.
+    strips = targets.is_point or region is not None or rect is None
+    state = materialize(_settle(state, g, metric, strips, x, y), "near-state")
+    found, pending = state.where("_done"), state.where(~F.col("_done"))
+    if not pending.isEmpty():
+        near = _cells_in_reach(pending.select(*state_cols, "_best"), tcells, g, metric, px, py, rect)
+        joined = near.join(tcells, (F.col("_fx") == F.col("_tcx")) & (F.col("_fy") == F.col("_tcy")))
+        found = found.select(*state_cols, "_best").unionByName(best_of(joined, state_cols).select(*state_cols, "_best"))
+    found = found.where(F.col("_best").isNotNull())
+    return found.select(*probe_cols, *[F.col(f"_best.{c}").alias(c) for c in out_cols])
+
+
+def _cells_in_reach(probes: DataFrame, tcells: DataFrame, g: Grid, metric: Metric, px: Column, py: Column,
+                    rect: tuple[str, str, str, str] | None) -> DataFrame:
+    """The occupied grid cells (_fx, _fy) that may hold each probe's nearest target.
+
+    Sixteen cells make up a cell of the next coarser level. From the coarsest
+    level, a single cell, down to the grid, every probe goes on with those
+    occupied parts that begin no farther away than some other part, or its
+    best candidate so far, reaches.
+    """
+    occupied = materialize(tcells.select("_tcx", "_tcy").distinct(), "near-occupied")
+    levels = (max(g.nx, g.ny) - 1).bit_length() + 1 >> 1
+    # Results of grid arithmetic are exact to a part of a cell.
+    dx, dy = g.gw * 1e-6, g.gh * 1e-6
+    state = [c for c in probes.columns if c != "_best"]
+    near = probes.withColumn("_ub", F.coalesce("_best.distance", F.lit(float("inf")))).drop("_best")
+    near = near.withColumn("_fx", F.lit(0)).withColumn("_fy", F.lit(0))
+    for k in range(levels - 1, -1, -1):
+        part = occupied.select(F.shiftright("_tcx", 2 * k).alias("_cx"), F.shiftright("_tcy", 2 * k).alias("_cy")).distinct()
+        part = part.withColumn("_fx", F.shiftright("_cx", 2)).withColumn("_fy", F.shiftright("_cy", 2))
+        if ((g.nx >> 2 * k) + 1) * ((g.ny >> 2 * k) + 1) <= 50_000:
+            part = F.broadcast(part)
+        left, right = (g.left((F.col("_cx") + i) * F.lit(float(4**k))) for i in (0, 1))
+        bottom, top = (g.bottom((F.col("_cy") + i) * F.lit(float(4**k))) for i in (0, 1))
+        box = (left - dx, bottom - dy, right + dx, top + dy)
+        near = near.join(part, ["_fx", "_fy"]).where(
+            (box[0] <= F.col("_qx1")) & (box[2] >= F.col("_qx0")) & (box[1] <= F.col("_qy1")) & (box[3] >= F.col("_qy0")))
+        reaches = metric.rect_upper_bound(px, py, *box)
+        if rect:  # only what lies inside it surely has a candidate
+            r = [F.col(c) for c in rect]
+            reaches = F.when((box[0] >= r[0]) & (box[1] >= r[1]) & (box[2] <= r[2]) & (box[3] <= r[3]), reaches)
+        near = near.withColumn("_lb", metric.rect_lower_bound(px, py, *box)).withColumn("_reach", reaches)
+        least = F.least(F.col("_ub"), F.min("_reach").over(Window.partitionBy("_pk")))
+        near = near.withColumn("_ub", least).where(F.col("_lb") <= F.col("_ub") * (1 + 1e-12) + metric.slack)
+        near = near.select(*state, "_ub", F.col("_cx").alias("_fx"), F.col("_cy").alias("_fy"))
+    return near
 
 
 def _settle(state: DataFrame, g: Grid, metric: Metric, is_point: bool, x: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadsnap.config import Bounds, MatchConfig
 from roadsnap.operators import cells as C
 from roadsnap.operators import match as M
-from roadsnap.operators.nearest import HAVERSINE
+from roadsnap.operators.nearest import HAVERSINE, nearest, segment_targets
 
 BOUNDS = Bounds(min_x=0.0, min_y=0.0, max_x=1.0, max_y=1.0)
 CFG = MatchConfig(bounds=BOUNDS, ext=0.04, capacity=6, depth=6)
@@ -189,3 +189,35 @@ def test_result_does_not_depend_on_partitioning(spark):
     b = sorted(M.match_nodes(p.repartition(7), n.repartition(3), leaves).collect())
     assert a == b
     assert M.match_nodes(p, n, leaves).groupBy("batch", "point_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stacked_nodes_on_a_wide_map(spark):
+    # made-up towns far apart, one with thousands of nodes at one position
+    rnd = random.Random(3)
+    nodes = [(5000 - k, 10.0, 10.0) for k in range(4000)]
+    nodes += [(10_000 + k, t + rnd.random() * 0.01, t + rnd.random() * 0.01) for t in (0.0, 10.0, 150.0) for k in range(60 * int(t), 60 * int(t) + 60)]
+    points = [("b", f"p{k}", rnd.choice([0.0, 9.999, 150.0, 80.0]) + rnd.random() * 0.01, rnd.choice([0.0, 9.999, 150.0]) + rnd.random() * 0.01)
+              for k in range(200)]
+    got = {r.point_id: (r.node_id, r.distance) for r in M.match_exhaustive(*_frames(spark, points, nodes)).collect()}
+    for _, p, x, y in points:
+        d, n = min((math.sqrt((x - u) ** 2 + (y - v) ** 2), n) for n, u, v in nodes)
+        assert got[p] == (n, pytest.approx(d, abs=1e-12))
+
+
+def test_long_segments(spark):
+    # made-up roads across the whole map, steep, flat and upright, and short ones
+    rnd = random.Random(9)
+    ends = [(0, 0, 1, 1), (0, 1, 1, 0), (0.5, 0, 0.5, 1), (0, 0.25, 1, 0.25), (0.3, 0.3, 0.3, 0.3)]
+    ends += [(x, y, x + rnd.random() * 0.01, y - rnd.random() * 0.01) for x, y in ((rnd.random(), rnd.random()) for _ in range(800))]
+    rows = [(k, 1, f"{k}-1", k, k + 1, *map(float, e), None) for k, e in enumerate(ends)]
+    edges = spark.createDataFrame(rows, "way_id long, seq int, edge_id string, src_id long, dst_id long, ax double, ay double, bx double, by_ double, highway string")
+    points = spark.createDataFrame([(k, rnd.random(), rnd.random()) for k in range(300)], "id long, x double, y double")
+    got = nearest(points, segment_targets(edges)).collect()
+    assert len(got) == 300
+    for r in got:
+        best = []
+        for k, (ax, ay, bx, by) in enumerate(ends):
+            size = (bx - ax) ** 2 + (by - ay) ** 2
+            t = min(1, max(0, ((r.x - ax) * (bx - ax) + (r.y - ay) * (by - ay)) / size)) if size else 0
+            best.append((math.hypot(r.x - ax - t * (bx - ax), r.y - ay - t * (by - ay)), k))
+        assert (r.distance, r.way_id) == (pytest.approx(min(best)[0], abs=1e-12), min(best)[1])
