@@ -11,6 +11,7 @@ accepted.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ LONGEST = 4
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 #: Words of a training passage, and passages drawn per language.
 PASSAGE = 40
+#: Words, those of over 100 characters in pieces.
+RUNS = re.compile(r"\S{1,100}")
 PASSAGES = 1500
 #: Words whose scores a Python worker remembers.
 REMEMBERED = 300_000
@@ -99,19 +102,20 @@ def draw_passages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     They come from all over the labelled texts: a passage is drawn when its
     hash falls below the share that its language allows. Every passage has at
-    most PASSAGE words, so what reaches the driver is bounded.
+    most PASSAGE words, so what reaches the driver is bounded. Text written
+    without blanks is cut into runs of 100 characters, which count as words.
     """
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).dropna()
-    sizes = rows.groupBy("lang").agg(F.sum(F.ceil(F.regexp_count("text", F.lit(r"\s+")) / PASSAGE + 0.01)).alias("n"))
+    sizes = rows.groupBy("lang").agg(F.sum(F.ceil(F.regexp_count("text", F.lit(RUNS.pattern)) / PASSAGE + 0.01)).alias("n"))
     share = {r["lang"]: passages / max(r["n"], 1) for r in sizes.collect()}
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                words = text.split()
+                words = RUNS.findall(text)
                 for at in range(0, len(words), PASSAGE):
-                    passage = " ".join(w[:100] for w in words[at : at + PASSAGE])
+                    passage = " ".join(words[at : at + PASSAGE])
                     if zlib.crc32(passage.encode()) < share[lang] * 2**32:
                         found.append((passage, lang))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], ["text", "lang"])

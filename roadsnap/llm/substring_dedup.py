@@ -1,7 +1,7 @@
-"""Remove passages that occur elsewhere, with prefix-partitioned suffix trees.
+"""Remove passages that occur elsewhere, found among suffixes of equal prefix.
 
 A passage is repeated if a window of `width` words starts at two places of
-the corpus. All suffixes of all documents would be far too many for trees, so
+the corpus. All suffixes of all documents would be far too many to compare, so
 they are thinned out first. Each window names one of its PREFIX-word runs, the
 one with the lowest hash; equal windows name equal runs. Neighbouring windows
 mostly name the same run and form a region. The run is the prefix by which
@@ -9,10 +9,11 @@ regions are dealt to groups:
 
 * a prefix that occurs once has no repeated window;
 * a prefix whose regions are all equal has only repeated ones;
-* for the others, one region of each kind goes to the suffix tree of its
-  prefix, where a window is repeated if its node at depth `width` has two
-  leaves. Prefixes with very many kinds of regions are lengthened to whole
-  windows, whose trees are a single path, so that no group outgrows a task.
+* for the others, one region of each kind goes to the group of its prefix.
+  There the nodes that a suffix tree would have at depth `width` are numbered,
+  and a window is repeated if its node has two leaves. Prefixes with very many
+  kinds of regions are lengthened to whole windows, so that no group outgrows
+  a task. Words are compared in both cases.
 
 Counts are combined before every exchange, so a passage that a third of all
 documents share is one row per task.
@@ -38,6 +39,8 @@ PREFIX = 12
 GROUP = 2000
 #: Words for which the trees are built at once.
 TREE_WORDS = 400_000
+#: Windows that a task remembers having met.
+WINDOWS = 50_000
 #: Words whose hashes a Python worker remembers.
 REMEMBERED = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -132,14 +135,14 @@ def cut_regions(wanted: DataFrame, width: int) -> DataFrame:
     """The words of the regions that each row of `wanted` lists with its text.
 
     Rows (group, prefix, kind, start, words). Where the prefix is lengthened,
-    a row is one window, its group is the window's hash, and its words are
-    left out. A window that a task meets again is not sent to its group but
-    settled at once, which a negative start says; a row without a region
-    tells the group of it.
+    a row is one window, and its group is the window's hash; elsewhere it is a
+    whole region, and has no start. A window that a task meets again is not
+    sent to its group but settled at once, which a negative start says; a row
+    without a region tells the group of it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: dict[int, bool] = {}
+        met: dict[bytes, bool] = {}
         for batch in batches:
             rows = []
             for text, listed in zip(batch.column("text"), batch.column("regions").to_pylist()):
@@ -148,16 +151,19 @@ def cut_regions(wanted: DataFrame, width: int) -> DataFrame:
                 for r in listed:
                     first, n = r["first"], r["n"]
                     if not r["long"]:
-                        rows.append((r["prefix"], r["prefix"], r["kind"], 0, b" ".join(words[first : first + n + width - 1])))
+                        rows.append((r["prefix"], r["prefix"], r["kind"], None, b" ".join(words[first : first + n + width - 1])))
                         continue
                     for k, window in enumerate(windows[first : first + n].tolist()):
-                        if window not in met:
-                            rows.append((window, r["prefix"], r["kind"], k, None))
-                            met[window] = False
+                        said = b" ".join(words[first + k : first + k + width])
+                        if said not in met:
+                            if len(met) >= WINDOWS:
+                                met.clear()  # those forgotten go to their groups again
+                            rows.append((window, r["prefix"], r["kind"], k, said))
+                            met[said] = False
                             continue
-                        if not met[window]:
-                            rows.append((window, None, None, 0, None))
-                            met[window] = True
+                        if not met[said]:
+                            rows.append((window, None, None, 0, said))
+                            met[said] = True
                         rows.append((r["kind"], r["prefix"], r["kind"], -1 - k, None))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             columns = zip(*rows) if rows else [[]] * 5
@@ -172,13 +178,13 @@ def grow_trees(rows: DataFrame, width: int) -> DataFrame:
     a bit for each repeated window of the region."""
 
     def build(held: list[tuple]) -> pa.RecordBatch:
-        texts = [(prefix, kind, words.split()) for _, prefix, kind, _, words in held if words is not None]
+        texts = [(prefix, kind, words.split()) for _, prefix, kind, start, words in held if start is None]
         flags = repeated_starts([words for *_, words in texts], width) if texts else []
         found = [(prefix, kind, sum(1 << int(k) for k in np.flatnonzero(f))) for (prefix, kind, _), f in zip(texts, flags)]
-        paths = [row for row in held if row[4] is None]
-        leaves = Counter(group for group, _, _, start, _ in paths if start >= 0)
-        found += [(prefix, kind, 1 << start) for group, prefix, kind, start, _ in paths
-                  if start >= 0 and prefix is not None and leaves[group] > 1]
+        paths = [row for row in held if row[3] is not None]
+        leaves = Counter(words for *_, start, words in paths if start >= 0)
+        found += [(prefix, kind, 1 << start) for _, prefix, kind, start, words in paths
+                  if start >= 0 and prefix is not None and leaves[words] > 1]
         found += [(prefix, kind, 1 << (-1 - start)) for _, prefix, kind, start, _ in paths if start < 0]
         columns = zip(*found) if found else [[]] * 3
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["prefix", "kind", "found"])

@@ -140,3 +140,12 @@ def test_robust_estimate_ignores_a_far_quarter(spark):
     assert np.allclose(r.centre, [1, -2], atol=0.2)
     shape = np.linalg.inv(np.array(r.inverse).reshape(2, 2))
     assert shape[0, 1] / np.sqrt(shape[0, 0] * shape[1, 1]) == pytest.approx(0.8 / np.sqrt(2), abs=0.1)
+
+
+def test_passages_of_text_without_blanks(make_docs):
+    from roadsnap.llm import language
+
+    # made-up text in one run of 10,000 characters
+    text = "".join(chr(0x4E00 + k) for k in range(10_000))
+    drawn = language.draw_passages(make_docs([(1, text, "zh"), (2, "one two", "en")]))
+    assert "".join(t.replace(" ", "") for t, lang in sorted(drawn, key=lambda d: text.find(d[0][:100])) if lang == "zh") == text
