@@ -41,11 +41,6 @@ def closest(df: DataFrame, group_key: list[str], order: list[str],
     )
 
 
-def point_copies(points: DataFrame, cells: DataFrame, keep: list[str]) -> DataFrame:
-    """Point rows copied to every widened cell containing them."""
-    return assign_points(points.select(*keep, "x", "y"), cells)
-
-
 def free_nearest_nodes(points: DataFrame, nodes: DataFrame, keep: list[str],
                        metric: Metric = EUCLIDEAN) -> DataFrame:
     """Nearest of all nodes for every point row, with the node's position:

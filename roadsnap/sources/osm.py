@@ -133,12 +133,6 @@ def way_members(osm_lines: DataFrame, block: int | None = None) -> DataFrame:
     )
 
 
-def way_starts(osm_lines: DataFrame) -> DataFrame:
-    """Opening line of every way element: file, line_no, way_id."""
-    c = classify(osm_lines).where(F.col("kind") == "way")
-    return c.select("file", "line_no", attr(F.col("tag"), "id").try_cast("bigint").alias("way_id"))
-
-
 def refs_of(members: DataFrame) -> DataFrame:
     """nd lines of ways: file, way_line, way_id, seq, ref."""
     return members.where(F.col("kind") == "nd").select("file", "way_line", "way_id", "seq", "ref")
