@@ -516,10 +516,12 @@ def ext_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     free = _free(inp)
     bench = materialize(_benchmark(free), "sweep-benchmark")
     rows = []
+    # The extension doesn't move the splits, so each capacity needs one tree.
+    trees = {cap: inp.leaves_for(DEFAULT.with_(capacity=cap)) for cap in SWEEP_CAPACITIES}
     for ext in SWEEP_EXTS:
         for cap in SWEEP_CAPACITIES:
             cfg = DEFAULT.with_(ext=ext, capacity=cap)
-            leaves = inp.leaves_for(cfg)
+            leaves = C.widen(trees[cap], ext)
             pc = assign_points(inp.points.select("x", "y"), leaves).agg(
                 F.count(F.lit(1)).alias("point_copies"))
             nc = assign_points(inp.nodes, leaves, x="lon", y="lat").agg(

@@ -114,3 +114,17 @@ def test_point_reports(spark, world):
     assert len(chosen) == 5 and len(drawn) == sum(p.traj_id in chosen for p in points)
     with pytest.raises(ValueError):
         Q.replicate_trajectories(spark, folder, 0)
+
+
+def test_sweep(spark, world, monkeypatch):
+    folder, points, nodes, leaves, matches = world
+    monkeypatch.setattr(Q, "SWEEP_EXTS", (E, 0.05))
+    monkeypatch.setattr(Q, "SWEEP_CAPACITIES", (500,))
+    found = {r.ext: r for r in Q.ext_capacity_sweep(spark, folder).collect()}
+    for ext, r in found.items():
+        wide = lambda c, x, y: c.min_x - ext <= x <= c.max_x + ext and c.min_y - ext <= y <= c.max_y + ext
+        assert (r.capacity, r.leaves) == (500, len(leaves))
+        assert r.point_copies == sum(wide(c, p.x, p.y) for c in leaves for p in points)
+        assert r.node_copies == sum(wide(c, n.lon, n.lat) for c in leaves for n in nodes)
+        assert r.ratio == r.agree / r.matched
+    assert found[E].matched == len(matches) <= found[0.05].matched
