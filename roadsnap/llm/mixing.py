@@ -128,7 +128,11 @@ def plan_mix(docs: DataFrame, weights: list[float], total_rate: float = 1.5, max
 
 def mix_documents(docs: DataFrame, weights: list[float], total_rate: float = 1.5, max_rate: float = 2.0,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: the rows of `docs`, each as often as plan_mix says."""
+    """The mixed corpus: the rows of `docs`, each as often as plan_mix says.
+
+    Texts without words are repeated at their source's rate like any other.
+    Repeated rows are taken equally often, and an empty table stays empty.
+    """
     rates = source_rates(_sizes(docs, id_col, text_col, source_col), weights, total_rate, max_rate)
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),

@@ -161,7 +161,12 @@ def score_quality(counted: DataFrame, model: RuleModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, label_col: str, least: float, id_col: str = "doc_id",
               text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose score is at least `least`, learned from `labels`."""
+    """The rows of `docs` whose score is at least `least`, learned from `labels`.
+
+    Null and empty texts are scored by their statistics, which are zeros.
+    Repeated rows share a score, so all of them stay or go. Null ids are scored
+    but never learned from.
+    """
     drawn = draw_labels(labels, label_col, id_col)
     ids = drawn.select(F.col("id").alias("_labelled"))
     labelled = docs.join(F.broadcast(ids), docs[id_col] == ids["_labelled"], "left_semi")

@@ -116,7 +116,12 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3,
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One whole row of each group of near-duplicates, with the columns of `docs`."""
+    """One whole row of each group of near-duplicates, with the columns of `docs`.
+
+    That of the smallest id stays, and one of rows that repeat it. Null and
+    empty texts are near-duplicates of each other, so one of them is left. An
+    empty table stays empty.
+    """
     kept = near_duplicates(docs, width, max_bits, id_col, text_col).filter("key = kept_key").select("key").distinct()
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs[id_col], docs[text_col]).alias("key")
