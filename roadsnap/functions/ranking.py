@@ -1,4 +1,4 @@
-"""Global ranks without a single-partition window.
+"""Global ranks and exact order statistics without a single-partition window.
 
 `row_number()` over an unpartitioned window moves every row to one task.
 Here rows are range-partitioned and sorted by the order key, numbered inside
@@ -9,11 +9,14 @@ count and it is broadcast).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsnap.session import materialize
 
+#: Steps into which a pass of `nth_values` divides the range of a part.
+BINS = 1024
+
 
 def global_rank(df: DataFrame, order_cols: list[str], out: str,
                 partitions: int | None = None) -> DataFrame:
@@ -53,8 +56,6 @@ def rank_within(df: DataFrame, part_col: str, order_cols: list[str], out: str) -
     parts before; the offsets come from one row per part, so no part is
     ever ranked inside a single window task however large it is.
     """
-    from pyspark.sql import Window
-
     ranked = global_rank(df, [part_col, *order_cols], "_g")
     sizes = ranked.groupBy(part_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,3 +63,32 @@ def rank_within(df: DataFrame, part_col: str, order_cols: list[str], out: str) -
     return ranked.join(starts, part_col).withColumn(
         out, (F.col("_g") - F.col("_start") + 1).cast("long")
     ).drop("_g", "_start")
+
+
+def nth_values(rows: DataFrame, part: str, value: str, wanted: DataFrame) -> DataFrame:
+    """The exact n-th smallest `value` of each `part` of `rows`, without a sort.
+
+    `wanted` has a row for each part: part, n (from 1), and low and high, the
+    least and greatest value there. Each pass counts the values between both
+    in BINS equal steps and goes on with the step that holds the n-th, until
+    all values left are equal. So a pass moves BINS counts a part, however
+    many rows there are, and the range shrinks by that factor. Values must be
+    finite. Returns part and value.
+    """
+    low, high, x = F.col("low"), F.col("high"), F.col(value)
+    step = F.least(F.floor((x - low) / (high - low) * BINS), F.lit(BINS - 1))
+    upto = F.sum("_size").over(Window.partitionBy(part).orderBy("_step"))
+    found, left = [], wanted.select(part, "n", "low", "high")
+    while True:
+        found.append(left.where(low == high).select(part, low.alias(value)))
+        left = left.where(low < high)
+        if left.isEmpty():
+            break
+        steps = rows.select(part, value).join(left, part).where(x.between(low, high)).groupBy(part, "n", step.alias("_step")).agg(
+            F.count(F.lit(1)).alias("_size"), F.min(x).alias("low"), F.max(x).alias("high"))
+        steps = steps.withColumn("n", F.col("n") - upto + F.col("_size"))
+        left = materialize(steps.where("n between 1 and _size").select(part, "n", "low", "high"), "value-ranges")
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsnap.config import MAX_DEPTH, Bounds, MatchConfig
-from roadsnap.functions.ranking import global_rank, rank_within
+from roadsnap.functions.ranking import global_rank, nth_values
 from roadsnap.session import materialize
 
 CELL_COLUMNS = ["pid", "min_x", "min_y", "max_x", "max_y", "x0", "y0", "x1", "y1"]
@@ -324,8 +324,9 @@ def build_kdtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y"
     m is the ceil(n/2)-th smallest coordinate of the cell's n points; the
     child '<pid>0' takes values <= m. A cell stops at <= capacity points,
     at max_depth, or when all its points share the split coordinate.
-    One level per iteration, every point relabelled by a join with the
-    (small) table of this level's splits.
+    One level per iteration: the medians of all its cells are found at once
+    from counts, and the points of the cells that split are relabelled by a
+    join with them. Points of finished cells are left behind.
     Columns: pid, depth, min_x, min_y, max_x, max_y, points.
     """
     b, C = cfg.bounds, cfg.capacity
@@ -359,11 +360,9 @@ def build_kdtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y"
         if splitting.limit(1).count() == 0:
             break
         coord = "x" if axis_x else "y"
-        other = "y" if axis_x else "x"
-        active = pts.join(splitting.select("pid", "points"), "pid")
-        ranked = rank_within(active, "pid", [coord, other], "_r")
-        med = ranked.where(F.col("_r") == F.ceil(F.col("points") / 2)).select("pid", F.col(coord).alias("m"))
-        med = materialize(med, "kd-median")
+        ends = splitting.select("pid", F.ceil(F.col("points") / 2).alias("n"),
+                                F.col(f"l{coord}").alias("low"), F.col(f"h{coord}").alias("high"))
+        med = materialize(nth_values(pts, "pid", coord, ends).withColumnRenamed(coord, "m"), "kd-median")
         lo_col, hi_col = ("min_x", "max_x") if axis_x else ("min_y", "max_y")
         sp = splitting.join(med, "pid")
         left = sp.select(
@@ -377,13 +376,8 @@ def build_kdtree(sample: DataFrame, cfg: MatchConfig, x: str = "x", y: str = "y"
               for c in ("min_x", "min_y", "max_x", "max_y")],
         )
         cells = left.unionByName(right)
-        pts = pts.join(med, "pid", "left")
-        pts = pts.select(
-            F.when(F.col("m").isNull(), F.col("pid"))
-            .when(F.col(coord) <= F.col("m"), F.concat("pid", F.lit("0")))
-            .otherwise(F.concat("pid", F.lit("1"))).alias("pid"),
-            "x", "y",
-        )
+        pts = pts.join(med, "pid").select(
+            F.concat("pid", F.when(F.col(coord) <= F.col("m"), "0").otherwise("1")).alias("pid"), "x", "y")
         pts = materialize(pts, "kd-points")
         depth += 1
     out = done[0]

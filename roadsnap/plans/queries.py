@@ -384,7 +384,7 @@ def match_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
     from roadsnap.operators.plugin import match_with, nearest_node_method
 
     inp = Inputs(spark, data_dir)
-    return match_with(inp.points, inp.nodes, inp.leaves, nearest_node_method).select(*MATCH_OUT)
+    return match_with(inp.points, inp.nodes, inp.leaves, nearest_node_method, pairwise=True).select(*MATCH_OUT)
 
 
 def match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

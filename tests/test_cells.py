@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadsnap.config import Bounds, MatchConfig
 from roadsnap.operators import cells as C
+from roadsnap.functions.ranking import nth_values
 from roadsnap.operators.assign import assign_points, containing_cells
 
 SQUARE = Bounds(min_x=0.0, min_y=0.0, max_x=4.0, max_y=4.0)
@@ -135,3 +136,37 @@ def test_kdtree_and_strtree_cover_the_sample(spark):
     pages = C.build_strtree(keyed, 40, ["k"]).collect()
     assert sum(r.points for r in pages) == len(rows)
     assert all(r.points <= 40 for r in pages)
+
+
+def _halved(points, pid="0", depth=0, capacity=40):
+    axis, n = depth % 2, len(points)
+    values = sorted(p[axis] for p in points)
+    if n <= capacity or values[0] == values[-1]:
+        return {pid: n}
+    middle = values[(n + 1) // 2 - 1]
+    sides = [p for p in points if p[axis] <= middle], [p for p in points if p[axis] > middle]
+    return {k: v for i, side in enumerate(sides) for k, v in _halved(side, f"{pid}{i}", depth + 1, capacity).items()}
+
+
+def test_kdtree_splits_at_exact_medians(spark):
+    df, rows = _sample(spark, 400, 5)
+    got = C.build_kdtree(df, MatchConfig(bounds=SQUARE, ext=0.0, capacity=40)).collect()
+    assert {r.pid: r.points for r in got} == _halved([(x, y) for x, y in rows if 0 <= x <= 4 and 0 <= y <= 4])
+
+
+def test_nth_values_of_uneven_parts(spark):
+    rnd = random.Random(8)
+    parts = {
+        "close": [1.0 + k * 2.0**-52 for k in range(50)],
+        "equal": [3.5] * 9,
+        "far": [-1e9, 0.0, 1e-9, 2e-9, 1e9],
+        "many": [rnd.choice([rnd.gauss(0, 1), 0.25]) for _ in range(5000)],
+        "one": [7.0],
+    }
+    rows = spark.createDataFrame([(p, v) for p, vs in parts.items() for v in vs], "part string, v double")
+    for share in (0.0, 0.5, 0.77, 1.0):
+        n = {p: max(1, round(share * len(vs))) for p, vs in parts.items()}
+        wanted = spark.createDataFrame([(p, n[p], min(vs), max(vs)) for p, vs in parts.items()],
+                                       "part string, n long, low double, high double")
+        got = {r.part: r.v for r in nth_values(rows, "part", "v", wanted).collect()}
+        assert got == {p: sorted(vs)[n[p] - 1] for p, vs in parts.items()}
