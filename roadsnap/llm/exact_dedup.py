@@ -7,8 +7,9 @@ round take their slot from the partition that they come from; each round
 replaces one digit of the slot by a digit of the digest and merges the up to
 `FAN_IN` runs that then meet. After the last round a slot holds all entries
 of its digests and every digest once. A digest that a third of all documents
-share shrinks to one entry per run before each exchange, so no task ever sees
-the group whole.
+share shrinks to one entry per run before each exchange. Documents of such
+large groups get their verdict where they are, so no task ever sees the group
+whole.
 
 Only DataFrame functions are used.
 """
@@ -22,6 +23,9 @@ from roadsnap.session import materialize
 
 FAN_IN = 16
 ROUNDS = 2
+#: Groups with over one in HOT of all documents are sent to the documents. There
+#: are fewer than HOT of them, whatever the corpus.
+HOT = 1000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -62,6 +66,14 @@ def digest_groups(signatures: DataFrame, keep: str = "largest") -> DataFrame:
     return runs.select("digest", "keep_id", "group_size")
 
 
+def with_groups(signatures: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join every signature with the group of its digest."""
+    large = F.col("group_size") * HOT > signatures.count()
+    few = F.broadcast(groups.filter(large))
+    rest = signatures.join(few.select("digest"), "digest", "left_anti")
+    return signatures.join(few, "digest").unionByName(rest.join(groups.filter(~large), "digest"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      keep: str = "largest") -> DataFrame:
     """Label every document with its group of equal texts.
@@ -81,8 +93,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "digests",
     )
-    groups = digest_groups(signatures, keep)
-    return signatures.join(groups, "digest").select(
+    return with_groups(signatures, digest_groups(signatures, keep)).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

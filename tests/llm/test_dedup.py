@@ -12,7 +12,9 @@ from roadsnap.llm import exact_dedup, simhash, substring_dedup
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
 
-def test_equal_texts_keep_the_largest_id(make_docs, odd_rows):
+@pytest.mark.parametrize("hot", [2, 1000])
+def test_equal_texts_keep_the_largest_id(make_docs, odd_rows, monkeypatch, hot):
+    monkeypatch.setattr(exact_dedup, "HOT", hot)
     rows = [*odd_rows, *((k, "Éa hot text") for k in range(100, 400)), (500, "éa hot text")]
     groups = defaultdict(list)
     for k, text in rows:
