@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadsnap.functions.joins import join_groups
 from roadsnap.session import materialize
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
-    """For each `u` of the (u, v) links, the smallest of u and its partners."""
-    return materialize(
-        links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "stars"
-    )
+    """For each `u` of the (u, v) links, the smallest of u and its partners,
+    and how many links it has."""
+    stars = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("links"))
+    return materialize(stars.withColumn("m", F.least("u", "m")), "stars")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node and root, one row per node that has a link. Each round hangs larger
     neighbours, then smaller ones, under the smallest neighbour, so the
     number of rounds grows with the logarithm of the longest chain. A node's
-    neighbours are never gathered: both steps are a minimum and a join.
+    neighbours are never gathered: both steps are a minimum and a join, which
+    leaves the links of a hub where they are.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     now = links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
@@ -36,8 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = mark
         both = now.union(now.select("v", "u"))
-        large = both.join(_to_smallest(both), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = join_groups(both, _to_smallest(both), "u", "links").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = materialize(large.filter("u != v").distinct(), "links")
         least = _to_smallest(large)
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        now = materialize(small.union(least).filter("u != v").distinct(), "links")
+        small = join_groups(large, least, "u", "links").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        now = materialize(small.union(least.select("u", "m")).filter("u != v").distinct(), "links")

@@ -1,7 +1,11 @@
 """Connected components against a plain union of sets."""
 
 import random
+from collections import Counter
 
+import pytest
+
+from roadsnap.functions import joins
 from roadsnap.functions.components import connected_components
 from roadsnap.sources.osm import components
 
@@ -20,7 +24,9 @@ def _plain(links):
     return {a: find(a) for a in list(root)}
 
 
-def test_random_links_and_a_long_chain(spark):
+@pytest.mark.parametrize("hot", [4, 1000])
+def test_random_links_and_a_long_chain(spark, monkeypatch, hot):
+    monkeypatch.setattr(joins, "HOT", hot)
     rnd = random.Random(4)
     links = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(180)]
     links += [(1000 + k, 1001 + k) for k in range(40)] + [(2000, 2000 + k) for k in range(1, 60)]
@@ -40,3 +46,12 @@ def test_nodes_without_segments_stand_alone(spark):
     edges = spark.createDataFrame([(3, 2), (2, 3)], "src_id long, dst_id long")
     got = sorted((r.node_id, r.component, r.nodes) for r in components(nodes, edges).collect())
     assert got == [(1, 1, 1), (2, 2, 2), (3, 2, 2), (9, 9, 1)]
+
+
+def test_groups_of_all_sizes_are_joined_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT", 3)
+    keys = [1] * 50 + [2] * 40 + [3] * 5 + [4, None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, k long")
+    groups = spark.createDataFrame([(k, n, f"g{k}") for k, n in Counter(keys).items() if k != 4], "k long, n long, name string")
+    got = joins.join_groups(rows, groups, "k", "n").collect()
+    assert sorted((r.id, r.k, r.name) for r in got) == [(i, k, f"g{k}") for i, k in enumerate(keys) if k not in (4, None)]
