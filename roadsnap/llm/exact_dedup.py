@@ -19,13 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsnap.functions.joins import join_groups
 from roadsnap.session import materialize
 
 FAN_IN = 16
 ROUNDS = 2
-#: Groups with over one in HOT of all documents are sent to the documents. There
-#: are fewer than HOT of them, whatever the corpus.
-HOT = 1000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -66,14 +64,6 @@ def digest_groups(signatures: DataFrame, keep: str = "largest") -> DataFrame:
     return runs.select("digest", "keep_id", "group_size")
 
 
-def with_groups(signatures: DataFrame, groups: DataFrame) -> DataFrame:
-    """Join every signature with the group of its digest."""
-    large = F.col("group_size") * HOT > signatures.count()
-    few = F.broadcast(groups.filter(large))
-    rest = signatures.join(few.select("digest"), "digest", "left_anti")
-    return signatures.join(few, "digest").unionByName(rest.join(groups.filter(~large), "digest"))
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      keep: str = "largest") -> DataFrame:
     """Label every document with its group of equal texts.
@@ -93,7 +83,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "digests",
     )
-    return with_groups(signatures, digest_groups(signatures, keep)).select(
+    return join_groups(signatures, digest_groups(signatures, keep), "digest", "group_size").select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

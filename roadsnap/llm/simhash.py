@@ -6,7 +6,8 @@ the hashes of a text's word shingles. Two fingerprints that differ in at most
 every fingerprint is stored once per segment, and looked up by each value
 in the small Hamming ball around each of its segments; what a lookup finds
 counts only if the whole distance is within `d`. All this runs on distinct
-fingerprints: copies of a text never meet each other.
+fingerprints: copies of a text never meet each other, and documents of very
+large groups get their verdict where they are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsnap.functions.components import connected_components
+from roadsnap.functions.joins import join_groups
 from roadsnap.session import materialize
 
 BITS = 64
@@ -102,14 +104,14 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3,
     """
     prints = materialize(fingerprints(docs, id_col, text_col, width), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies")), "distinct-fingerprints")
     roots = materialize(connected_components(near_pairs(distinct.select("fingerprint"), max_bits)), "components")
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = materialize(rooted.drop("first").join(firsts, "root"), "groups")
-    return prints.join(groups, "fingerprint").select(
+    rooted = materialize(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "copies", "first", F.coalesce("root", "fingerprint").alias("root")
+    ), "rooted-fingerprints")
+    firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("members")), "roots")
+    groups = materialize(join_groups(rooted.drop("first"), firsts, "root", "members"), "groups")
+    return join_groups(prints, groups, "fingerprint", "copies").select(
         "id", "key", "fingerprint", F.col("first.id").alias("component_id"), F.col("first.key").alias("kept_key")
     )
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+from roadsnap.functions import joins
 from roadsnap.llm import exact_dedup, simhash, substring_dedup
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -14,7 +15,7 @@ UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
 @pytest.mark.parametrize("hot", [2, 1000])
 def test_equal_texts_keep_the_largest_id(make_docs, odd_rows, monkeypatch, hot):
-    monkeypatch.setattr(exact_dedup, "HOT", hot)
+    monkeypatch.setattr(joins, "HOT", hot)
     rows = [*odd_rows, *((k, "Éa hot text") for k in range(100, 400)), (500, "éa hot text")]
     groups = defaultdict(list)
     for k, text in rows:
@@ -46,7 +47,9 @@ def _print(text):
     return sum((2 * sum(h >> b & 1 for h in hashes) > len(hashes)) << b for b in range(64))
 
 
-def test_near_copies_against_all_pairs(make_docs, odd_rows):
+@pytest.mark.parametrize("hot", [20, 1000])
+def test_near_copies_against_all_pairs(make_docs, odd_rows, monkeypatch, hot):
+    monkeypatch.setattr(joins, "HOT", hot)
     rnd = random.Random(3)
     rows = list(odd_rows)
     for k in range(30):
