@@ -89,7 +89,9 @@ def near_pairs(prints: DataFrame, max_bits: int = 3, segments: int = 2) -> DataF
         .select("a", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), (F.col("flip") == 0).alias("same"))
     )
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    met = probes.join(stored, ["segment", "value"]).filter(near & (~F.col("same") | (F.col("a") < F.col("b"))))
+    # Each fingerprint has dozens of probes, which take little room when stored
+    # and much in memory: a merge join keeps them from being broadcast.
+    met = probes.hint("merge").join(stored, ["segment", "value"]).filter(near & (~F.col("same") | (F.col("a") < F.col("b"))))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -87,6 +87,15 @@ def test_pairs_within_any_distance(spark):
         assert {tuple(r) for r in simhash.near_pairs(given, bits, segments).collect()} == want
 
 
+def test_pairs_are_found_without_a_broadcast(spark, tmp_path):
+    # Of stored fingerprints Spark knows the size, and takes their many probes for as small.
+    spark.range(2000).selectExpr("xxhash64(id) fingerprint").write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.near_pairs(spark.read.parquet(str(tmp_path / "prints")))
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _without_repeats(rows, width):
     texts = [(t or "").encode().split() for _, t in rows]
     seen = Counter(tuple(t[k : k + width]) for t in texts for k in range(len(t) - width + 1))
