@@ -145,9 +145,6 @@ def containing_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str =
         if needed not in cell_cols:
             cell_cols = [*cell_cols, needed]
     g = bucket_grid(cells)
-    ex = exploded_cells(cells, g, cell_cols)
-    per_bucket = ex.groupBy("_bx", "_by").agg(
-        F.collect_list(F.struct(*cell_cols)).alias("_bucket_cells"))
     px, py = F.col(x), F.col(y)
     inside = (
         (px >= F.lit(g.x0)) & (px <= F.lit(g.x1)) & (py >= F.lit(g.y0)) & (py <= F.lit(g.y1))
@@ -155,6 +152,10 @@ def containing_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str =
     keyed = points.where(inside).withColumn("_bx", g.clamp_x(g.bx(px))).withColumn(
         "_by", g.clamp_y(g.by(py))
     )
+    # Only buckets that have points gather their cells.
+    ex = exploded_cells(cells, g, cell_cols).join(keyed.select("_bx", "_by").distinct(), ["_bx", "_by"], "left_semi")
+    per_bucket = ex.groupBy("_bx", "_by").agg(
+        F.collect_list(F.struct(*cell_cols)).alias("_bucket_cells"))
     joined = keyed.join(per_bucket, on=["_bx", "_by"], how="inner")
     held = F.filter(
         "_bucket_cells",

@@ -10,6 +10,8 @@ the closest pair with a partial (map-side) min aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def free_nearest_nodes(points: DataFrame, nodes: DataFrame, keep: list[str],
 
 
 def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
-                extent: DataFrame, targets, metric: Metric,
+                extent: Callable[[DataFrame], DataFrame], targets, metric: Metric,
                 order: list[str], payload: list[str],
                 free: DataFrame | None = None, settled=None) -> DataFrame:
     """Nearest candidate per point row under the partitioned rule.
@@ -61,9 +63,10 @@ def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
     search). When some widened cell holding the point also holds that
     target (`shared`), it is the best candidate of the row: nothing nearer
     exists at all. That is the case for nearly every row; `settled` may be a
-    condition that tells so without looking up cells. Only the remaining rows are copied to each of their widened cells and searched
-    among the targets of that cell. `extent` gives per cell pid the bounding
-    box of its targets: copies in cells without targets drop out there.
+    condition that tells so without looking up cells. Only the remaining rows
+    are copied to each of their widened cells and searched among the targets of
+    that cell. `extent` gives, for those cells alone, the bounding box of their
+    targets per pid: copies in cells without targets drop out there.
     """
     if free is None:
         # Points outside the model are the farthest from any target, and the
@@ -71,8 +74,7 @@ def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
         box = cells.agg(F.min("x0"), F.min("y0"), F.max("x1"), F.max("y1")).first()
         within = F.col("x").between(box[0], box[2]) & F.col("y").between(box[1], box[3])
         free = nearest(points.select(*keep, "x", "y").where(within), targets(True), metric=metric)
-        if settled is not None:
-            free = materialize(free, "free-nearest")
+        free = materialize(free, "free-nearest")
     out_cols = [*keep, "distance", *order, *payload]
     at_once = free.limit(0) if settled is None else free.where(settled)
     open_rows = free if settled is None else free.where(~settled)
@@ -82,48 +84,61 @@ def _restricted(points: DataFrame, cells: DataFrame, keep: list[str], shared,
     left = held.where(~F.col("_ok"))
     if left.isEmpty():
         return done
+    used = left.select(F.explode("_cells.pid").alias("pid")).distinct()
+    used = materialize(cells.join(used, "pid", "left_semi"), "cells-left")
     rest = (
         left
         .select(*keep, "x", "y", F.explode("_cells").alias("_c"))
         .select(*keep, "x", "y", "_c.*")
-        .join(extent, "pid")
+        .join(extent(used), "pid")
     )
     found = nearest(rest, targets(False), rect=("x0", "y0", "x1", "y1"),
                     region=("_rx0", "_ry0", "_rx1", "_ry1"), metric=metric)
     return done.unionByName(found.select(*out_cols))
 
 
-def _within_ext(tiled: MatchConfig | None, tx: Column, ty: Column) -> Column | None:
-    """Whether the position (tx, ty) surely lies in the widened cell around
-    the point: the point is in some cell, and no farther from it than ext."""
+def _surely_shared(tiled: MatchConfig | None, packed: float | None, tx: Column, ty: Column) -> Column | None:
+    """Whether the point and the position (tx, ty) surely lie in one widened
+    cell. Where cells cover the bounds, that is so when a spot inside these is
+    within ext of both; where they cover the points, when both are within ext."""
+    if packed is not None:
+        near = packed * (1 - 1e-6)
+        return (F.abs(tx - F.col("x")) <= near) & (F.abs(ty - F.col("y")) <= near)
     if tiled is None:
         return None
     b, near = tiled.bounds, tiled.ext * (1 - 1e-6)
-    inside = F.col("x").between(b.min_x, b.max_x) & F.col("y").between(b.min_y, b.max_y)
-    return inside & (F.abs(tx - F.col("x")) <= near) & (F.abs(ty - F.col("y")) <= near)
+
+    def meet(v: Column, t: Column, low: float, high: float) -> Column:
+        return F.greatest(v - near, t - near, F.lit(low)) <= F.least(v + near, t + near, F.lit(high))
+
+    return meet(F.col("x"), tx, b.min_x, b.max_x) & meet(F.col("y"), ty, b.min_y, b.max_y)
 
 
 def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
                 group_key: tuple[str, ...] = ("batch", "point_id"),
                 metric: Metric = EUCLIDEAN, keep: list[str] | None = None,
-                free: DataFrame | None = None, tiled: MatchConfig | None = None) -> DataFrame:
+                free: DataFrame | None = None, tiled: MatchConfig | None = None,
+                packed: float | None = None) -> DataFrame:
     """Nearest node per `group_key` among nodes sharing a widened cell.
 
     Columns: group_key, node_id, distance. Groups without any candidate
     (outside every cell, or only in cells without nodes) are absent.
     `free` may give `free_nearest_nodes` of the same points, nodes, keep
     and metric, computed once for several calls. `tiled` says that the cells,
-    before they were widened by its ext, cover its bounds without gaps.
+    before they were widened by its ext, cover its bounds without gaps;
+    `packed` that each point was in some cell before they were widened by it.
     """
     keep = keep or list(dict.fromkeys([*group_key]))
-    # Bounding box of the nodes of every widened cell: the candidate region
+
+    # Bounding box of the nodes of a widened cell: the candidate region
     # of its point copies; copies in cells without nodes drop out here.
-    extent = (
-        assign_points(nodes.select("node_id", "lon", "lat"), cells, x="lon", y="lat")
-        .groupBy("pid")
-        .agg(F.min("lon").alias("_rx0"), F.min("lat").alias("_ry0"),
-             F.max("lon").alias("_rx1"), F.max("lat").alias("_ry1"))
-    )
+    def extent(used: DataFrame) -> DataFrame:
+        return (
+            assign_points(nodes.select("node_id", "lon", "lat"), used, x="lon", y="lat")
+            .groupBy("pid")
+            .agg(F.min("lon").alias("_rx0"), F.min("lat").alias("_ry0"),
+                 F.max("lon").alias("_rx1"), F.max("lat").alias("_ry1"))
+        )
 
     def shared(c):
         return ((F.col("lon") >= c["x0"]) & (F.col("lon") <= c["x1"])
@@ -132,7 +147,7 @@ def match_nodes(points: DataFrame, nodes: DataFrame, cells: DataFrame,
     found = _restricted(points, cells, keep, shared, extent,
                         lambda pos: node_targets(nodes, metric, with_position=pos),
                         metric, ["node_id"], [], free,
-                        _within_ext(tiled, F.col("lon"), F.col("lat")))
+                        _surely_shared(tiled, packed, F.col("lon"), F.col("lat")))
     return closest(found, list(group_key), ["node_id"])
 
 
@@ -147,12 +162,14 @@ def match_edges(points: DataFrame, edges: DataFrame, cells: DataFrame,
     seg = edges.select(
         F.least("ax", "bx").alias("_sx0"), F.least("ay", "by_").alias("_sy0"),
         F.greatest("ax", "bx").alias("_sx1"), F.greatest("ay", "by_").alias("_sy1"))
-    extent = (
-        assign_rects(seg, cells, F.col("_sx0"), F.col("_sy0"), F.col("_sx1"), F.col("_sy1"))
-        .groupBy("pid")
-        .agg(F.min("_sx0").alias("_rx0"), F.min("_sy0").alias("_ry0"),
-             F.max("_sx1").alias("_rx1"), F.max("_sy1").alias("_ry1"))
-    )
+
+    def extent(used: DataFrame) -> DataFrame:
+        return (
+            assign_rects(seg, used, F.col("_sx0"), F.col("_sy0"), F.col("_sx1"), F.col("_sy1"))
+            .groupBy("pid")
+            .agg(F.min("_sx0").alias("_rx0"), F.min("_sy0").alias("_ry0"),
+                 F.max("_sx1").alias("_rx1"), F.max("_sy1").alias("_ry1"))
+        )
 
     def shared(c):
         return ((F.col("_sx0") <= c["x1"]) & (F.col("_sx1") >= c["x0"])
@@ -162,7 +179,7 @@ def match_edges(points: DataFrame, edges: DataFrame, cells: DataFrame,
     found = _restricted(points, cells, keep, shared, extent,
                         lambda box: segment_targets(edges, with_box=box), EUCLIDEAN,
                         ["way_id", "seq"], ["edge_id", "node_id", "px", "py"],
-                        settled=_within_ext(tiled, F.col("px"), F.col("py")))
+                        settled=_surely_shared(tiled, None, F.col("px"), F.col("py")))
     out = closest(found, keep, ["way_id", "seq"], ["edge_id", "node_id", "px", "py"])
     return out.select(*group_key, "edge_id", "node_id", "px", "py", "distance")
 

@@ -22,6 +22,7 @@ from roadsnap.plans.inputs import Inputs
 from roadsnap.sources import fixes as FX
 from roadsnap.sources import osm
 from roadsnap.sources import results as RS
+from roadsnap.session import materialize
 from roadsnap.sources.trajectories import POINT_COLUMNS, REJECT_COLUMNS, replicate
 
 CELL_OUT = ["pid", "depth", "min_x", "min_y", "max_x", "max_y", "x0", "y0", "x1", "y1"]
@@ -326,8 +327,8 @@ def kdtree_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def kdtree_match_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest node among nodes sharing a widened k-d tree leaf."""
     inp = Inputs(spark, data_dir)
-    leaves = C.widen(C.build_kdtree(inp.points, inp.cfg), inp.cfg.ext)
-    return M.match_nodes(inp.points, inp.nodes, leaves).select(*MATCH_OUT)
+    leaves = C.widen(materialize(C.build_kdtree(inp.points, inp.cfg), "kd-leaves"), inp.cfg.ext)
+    return M.match_nodes(inp.points, inp.nodes, leaves, tiled=inp.cfg).select(*MATCH_OUT)
 
 
 def strtree_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,8 +340,8 @@ def strtree_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def strtree_match_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest node among nodes sharing a widened STR page."""
     inp = Inputs(spark, data_dir)
-    pages = C.build_strtree(inp.points, inp.cfg.capacity, ["point_id", "line_id"])
-    return M.match_nodes(inp.points, inp.nodes, C.widen(pages, inp.cfg.ext)).select(*MATCH_OUT)
+    pages = materialize(C.build_strtree(inp.points, inp.cfg.capacity, ["point_id", "line_id"]), "pages")
+    return M.match_nodes(inp.points, inp.nodes, C.widen(pages, inp.cfg.ext), packed=inp.cfg.ext).select(*MATCH_OUT)
 
 
 # --------------------------------------------------------------- matching
@@ -448,8 +449,6 @@ KEY = ["batch", "point_id"]
 def _free(inp: Inputs) -> DataFrame:
     """Nearest of all nodes per point row, stored once: the exhaustive
     benchmark and every partitioned match of the run start from it."""
-    from roadsnap.session import materialize
-
     return materialize(M.free_nearest_nodes(inp.points, inp.nodes, KEY), "free-nearest")
 
 
@@ -486,9 +485,11 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """(batch, point_id) the partitioned match leaves out, with why."""
     inp = Inputs(spark, data_dir)
-    pc = assign_points(inp.points.select("batch", "point_id", "x", "y"), inp.leaves)
     m = M.match_nodes(inp.points, inp.nodes, inp.leaves, tiled=inp.cfg)
-    return EV.unmatched(inp.points, pc, m)
+    # Widened leaves cover their common boundary without gaps.
+    b = C.model_boundary(inp.leaves).first()
+    held = inp.points.where(F.col("x").between(b["x0"], b["x1"]) & F.col("y").between(b["y0"], b["y1"]))
+    return EV.unmatched(inp.points, held, m)
 
 
 def match_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,8 +511,6 @@ def matched_node_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ext_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaves, copies and accuracy for every (ext, capacity) setting."""
-    from roadsnap.session import materialize
-
     inp = Inputs(spark, data_dir)
     free = _free(inp)
     bench = materialize(_benchmark(free), "sweep-benchmark")

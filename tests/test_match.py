@@ -221,3 +221,34 @@ def test_long_segments(spark):
             t = min(1, max(0, ((r.x - ax) * (bx - ax) + (r.y - ay) * (by - ay)) / size)) if size else 0
             best.append((math.hypot(r.x - ax - t * (bx - ax), r.y - ay - t * (by - ay)), k))
         assert (r.distance, r.way_id) == (pytest.approx(min(best)[0], abs=1e-12), min(best)[1])
+
+
+def test_points_between_one_and_two_extensions_need_no_cells(spark, monkeypatch):
+    # made-up points beside a single node, inside the bounds and just outside
+    points = [("b", f"p{k}", 0.5 + 0.07 * math.cos(k), 0.5 + 0.07 * math.sin(k)) for k in range(40)]
+    p, n = _frames(spark, points, [(1, 0.5, 0.5), (2, 1.0, 0.2)])
+    outside = ("b", "q", 1.03, 0.25)
+    p = p.union(spark.createDataFrame([outside], p.schema))
+    leaves = C.build_quadtree(p, CFG)
+    looked_up, real = [], M.containing_cells
+    monkeypatch.setattr(M, "containing_cells", lambda rows, cells: looked_up.append(rows.count()) or real(rows, cells))
+    got = {r.point_id: r.node_id for r in M.match_nodes(p, n, leaves, tiled=CFG).collect()}
+    assert got == {k: v[0] for k, v in ((i[1], j) for i, j in _brute_nodes(
+        [*points, outside], [(1, 0.5, 0.5), (2, 1.0, 0.2)], [r.asDict() for r in leaves.collect()]).items())}
+    assert looked_up == [0]
+
+
+@pytest.mark.parametrize("tree", ["quad", "kd", "str"])
+def test_cells_that_leave_no_gaps(spark, tree):
+    points, nodes = _points(200, 31), _nodes(30, 32)
+    p, n = _frames(spark, points, nodes)
+    known = {"tiled": CFG}
+    if tree == "quad":
+        leaves = C.build_quadtree(p, CFG)
+    elif tree == "kd":
+        leaves = C.widen(C.build_kdtree(p, CFG), CFG.ext)
+    else:
+        leaves, known = C.widen(C.build_strtree(p, CFG.capacity, ["point_id"]), CFG.ext), {"packed": CFG.ext}
+    want = _brute_nodes(points, nodes, [r.asDict() for r in leaves.collect()])
+    got = {(r.batch, r.point_id): r.node_id for r in M.match_nodes(p, n, leaves, **known).collect()}
+    assert got == {k: v[0] for k, v in want.items()}
