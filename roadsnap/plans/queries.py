@@ -7,6 +7,9 @@ lazy DataFrame with the query's columns; the caller runs it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,10 @@ from roadsnap.operators.assign import assign_points, assign_rects
 from roadsnap.operators.nearest import HAVERSINE
 from roadsnap.operators.sample import sample_trajectories as draw_trajectories
 from roadsnap.plans.inputs import Inputs
+from roadsnap.session import materialize
 from roadsnap.sources import fixes as FX
 from roadsnap.sources import osm
 from roadsnap.sources import results as RS
-from roadsnap.session import materialize
 from roadsnap.sources.trajectories import POINT_COLUMNS, REJECT_COLUMNS, replicate
 
 CELL_OUT = ["pid", "depth", "min_x", "min_y", "max_x", "max_y", "x0", "y0", "x1", "y1"]
@@ -158,12 +161,27 @@ def quadtree_is_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     e = F.lit(inp.cfg.ext)
     pts = inp.points.select("line_id", "seq", "point_id", "x", "y")
-    placed = assign_points(pts, inp.leaves)
+    # Leaves cover the bounds without gaps, so beyond each side of a point's own
+    # leaf there is another one, except at the edge of the bounds. What is too
+    # near a limit for rounded numbers to tell is looked up in all leaves.
+    b, corners = inp.cfg.bounds, ("min_x", "min_y", "max_x", "max_y")
+    home = C.home_leaves(pts, inp.leaves, inp.cfg, cell_cols=corners)
+    gaps = [F.col("x") - F.col("min_x"), F.col("y") - F.col("min_y"), F.col("max_x") - F.col("x"), F.col("max_y") - F.col("y")]
+    inner = [F.col("min_x") > b.min_x + 1e-9, F.col("min_y") > b.min_y + 1e-9,
+             F.col("max_x") < b.max_x - 1e-9, F.col("max_y") < b.max_y - 1e-9]
+    clear = F.least(*gaps, *[F.abs(g - e) for g in gaps]) > 1e-9
+    near_side = reduce(or_, [side & (g <= e) for side, g in zip(inner, gaps)])
+    home = home.select("line_id", "seq", "point_id", "x", "y", F.when(clear, near_side).alias("b"))
+    home = materialize(home, "home-leaves")
+    unclear = home.where("b is null").drop("b").unionByName(pts.where(~C.inside(b)))
+    placed = assign_points(unclear, inp.leaves)
     band = (
         (F.col("x") - F.col("x0") <= e) | (F.col("x1") - F.col("x") <= e)
         | (F.col("y") - F.col("y0") <= e) | (F.col("y1") - F.col("y") <= e)
     )
     flags = placed.select("line_id", "seq", "point_id", band.alias("b")).unionByName(
+        home.where("b").select("line_id", "seq", "point_id", "b")
+    ).unionByName(
         pts.select("line_id", "seq", "point_id", F.lit(False).alias("b"))
     )
     return flags.groupBy("line_id", "seq", "point_id").agg(F.bool_or("b").alias("boundary"))

@@ -128,3 +128,11 @@ def test_sweep(spark, world, monkeypatch):
         assert r.node_copies == sum(wide(c, n.lon, n.lat) for c in leaves for n in nodes)
         assert r.ratio == r.agree / r.matched
     assert found[E].matched == len(matches) <= found[0.05].matched
+
+
+def test_boundary_flags_come_from_the_own_leaf(spark, world, monkeypatch):
+    folder, points = world[:2]
+    looked_up, real = [], Q.assign_points
+    monkeypatch.setattr(Q, "assign_points", lambda rows, cells: looked_up.append(rows.count()) or real(rows, cells))
+    assert Q.quadtree_is_boundary(spark, folder).count() == len(points)
+    assert sum(looked_up) * 10 < len(points)
