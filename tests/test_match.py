@@ -10,6 +10,7 @@ from roadsnap.config import Bounds, MatchConfig
 from roadsnap.operators import cells as C
 from roadsnap.operators import match as M
 from roadsnap.operators.nearest import HAVERSINE, nearest, segment_targets
+from roadsnap.session import materialize
 
 BOUNDS = Bounds(min_x=0.0, min_y=0.0, max_x=1.0, max_y=1.0)
 CFG = MatchConfig(bounds=BOUNDS, ext=0.04, capacity=6, depth=6)
@@ -252,3 +253,20 @@ def test_cells_that_leave_no_gaps(spark, tree):
     want = _brute_nodes(points, nodes, [r.asDict() for r in leaves.collect()])
     got = {(r.batch, r.point_id): r.node_id for r in M.match_nodes(p, n, leaves, **known).collect()}
     assert got == {k: v[0] for k, v in want.items()}
+
+
+def test_crowded_targets_are_not_gathered(spark, monkeypatch):
+    """Pairs of one crowded spot stay rows: nothing stored holds a cell's targets in an array."""
+    from roadsnap.operators import nearest as N
+
+    stored = []
+    monkeypatch.setattr(N, "materialize", lambda df, label: stored.append(df) or materialize(df, label))
+    roads = [(w, 0, f"{w}_0", 2 * w, 2 * w + 1, 0.5, 0.5, 0.5 + (w % 50) / 1e4, 0.51) for w in range(300)]
+    roads.append((300, 0, "300_0", 600, 601, 0.0, 0.0, 1.0, 0.0))
+    edges = spark.createDataFrame(
+        roads, "way_id long, seq int, edge_id string, src_id long, dst_id long, ax double, ay double, bx double, by_ double")
+    probes = spark.createDataFrame([(1, 0.5, 0.49), (2, 0.5, 0.505), (3, 0.2, 0.1)], "id int, x double, y double")
+    got = {r.id: (r.way_id, r.distance) for r in nearest(probes, segment_targets(edges)).collect()}
+    # All segments of the fan start at (0.5, 0.5); every fiftieth goes straight up.
+    assert got == {1: (0, pytest.approx(0.01)), 2: (0, 0.0), 3: (300, pytest.approx(0.1))}
+    assert stored and not [c for df in stored for c, kind in df.dtypes if kind.startswith("array")]
