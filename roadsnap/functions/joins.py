@@ -21,4 +21,6 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     large = F.col(size) * HOT > rows.count()
     few = F.broadcast(groups.filter(large))
     rest = rows.join(few.select(key), key, "left_anti")
-    return rows.join(few, key).unionByName(rest.join(groups.filter(~large), key))
+    # Stored groups look small and take much more room in memory: a merge join
+    # keeps them from being broadcast.
+    return rows.join(few, key).unionByName(rest.join(groups.filter(~large).hint("merge"), key))

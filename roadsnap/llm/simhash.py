@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3,
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies")), "distinct-fingerprints")
     roots = materialize(connected_components(near_pairs(distinct.select("fingerprint"), max_bits)), "components")
-    rooted = materialize(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+    rooted = materialize(distinct.join(roots.hint("merge"), distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "copies", "first", F.coalesce("root", "fingerprint").alias("root")
     ), "rooted-fingerprints")
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("members")), "roots")
@@ -130,4 +130,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3,
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs[id_col], docs[text_col]).alias("key")
     )
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -55,3 +55,12 @@ def test_groups_of_all_sizes_are_joined_once(spark, monkeypatch):
     groups = spark.createDataFrame([(k, n, f"g{k}") for k, n in Counter(keys).items() if k != 4], "k long, n long, name string")
     got = joins.join_groups(rows, groups, "k", "n").collect()
     assert sorted((r.id, r.k, r.name) for r in got) == [(i, k, f"g{k}") for i, k in enumerate(keys) if k not in (4, None)]
+
+
+def test_groups_are_joined_without_a_broadcast(spark, tmp_path):
+    # Stored groups take little room, so Spark would send them all through its driver.
+    spark.range(2000).selectExpr("id k", "1L n").write.parquet(str(tmp_path / "groups"))
+    groups = spark.read.parquet(str(tmp_path / "groups"))
+    joined = joins.join_groups(groups.select("k"), groups, "k", "n")
+    assert joined.count() == 2000
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
