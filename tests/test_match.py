@@ -270,3 +270,17 @@ def test_crowded_targets_are_not_gathered(spark, monkeypatch):
     # All segments of the fan start at (0.5, 0.5); every fiftieth goes straight up.
     assert got == {1: (0, pytest.approx(0.01)), 2: (0, 0.0), 3: (300, pytest.approx(0.1))}
     assert stored and not [c for df in stored for c, kind in df.dtypes if kind.startswith("array")]
+
+
+def test_few_points_between_sparse_nodes_go_through_all_levels(spark, monkeypatch):
+    from roadsnap.operators import nearest as N
+
+    left, real = [], N._cells_in_reach
+    monkeypatch.setattr(N, "_cells_in_reach", lambda probes, *rest: left.append(probes.count()) or real(probes, *rest))
+    rnd = random.Random(5)
+    nodes = [(i, rnd.gauss(0.5, 0.1), rnd.gauss(0.5, 0.1)) if i % 3 else (i, rnd.random(), rnd.random()) for i in range(3000)]
+    points = [("b", str(i), rnd.random(), rnd.random()) for i in range(400)]
+    p, n = _frames(spark, points, nodes)
+    got = {r.point_id: r.node_id for r in M.match_exhaustive(p, n).collect()}
+    assert got == {i: min((math.sqrt((x - a) ** 2 + (y - b) ** 2), k) for k, a, b in nodes)[1] for _, i, x, y in points}
+    assert sum(left) < 100
