@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadsnap.config import Bounds, MatchConfig
 from roadsnap.operators import cells as C
 from roadsnap.functions.ranking import nth_values
-from roadsnap.operators.assign import assign_points, containing_cells
+from roadsnap.operators.assign import assign_points, bucket_grid, containing_cells, exploded_cells
 
 SQUARE = Bounds(min_x=0.0, min_y=0.0, max_x=4.0, max_y=4.0)
 SHIFTED = Bounds(min_x=0.5, min_y=0.0, max_x=4.5, max_y=4.0)
@@ -170,3 +170,21 @@ def test_nth_values_of_uneven_parts(spark):
                                        "part string, n long, low double, high double")
         got = {r.part: r.v for r in nth_values(rows, "part", "v", wanted).collect()}
         assert got == {p: sorted(vs)[n[p] - 1] for p, vs in parts.items()}
+
+
+def test_quadtree_counts_are_not_broadcast(spark):
+    points = spark.range(3000).selectExpr("rand(1) x", "rand(2) y")
+    leaves = C.build_quadtree(points, MatchConfig(bounds=Bounds(min_x=0.0, min_y=0.0, max_x=1.0, max_y=1.0), capacity=50, depth=8))
+    assert leaves.agg({"sample_points": "sum"}).first()[0] == 3000
+    leaves.collect()
+    plan = leaves._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_overlapping_cells_have_few_buckets(spark):
+    # 10,000 cells, each a fifth of the whole in width and height
+    cells = spark.range(10_000).selectExpr("id pid", "id % 100 / 100 x0", "id div 100 / 100 y0").selectExpr("*", "x0 + 0.25 x1", "y0 + 0.25 y1")
+    spread = exploded_cells(cells, bucket_grid(cells), ["pid", "x0", "y0", "x1", "y1"])
+    assert spread.count() <= 36 * 10_000
+    point = spark.createDataFrame([(0.5, 0.5)], "x double, y double")
+    assert assign_points(point, cells).count() == cells.where("x0 <= 0.5 and x1 >= 0.5 and y0 <= 0.5 and y1 >= 0.5").count()
