@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadsnap.config import Bounds, MatchConfig
+from roadsnap.operators import assign as A
 from roadsnap.operators import cells as C
 from roadsnap.functions.ranking import nth_values
 from roadsnap.operators.assign import assign_points, bucket_grid, containing_cells, exploded_cells
@@ -188,3 +189,21 @@ def test_overlapping_cells_have_few_buckets(spark):
     assert spread.count() <= 36 * 10_000
     point = spark.createDataFrame([(0.5, 0.5)], "x double, y double")
     assert assign_points(point, cells).count() == cells.where("x0 <= 0.5 and x1 >= 0.5 and y0 <= 0.5 and y1 >= 0.5").count()
+
+
+def test_points_are_counted_without_a_row_for_each_cell_that_holds_them(spark, monkeypatch):
+    """Positions on the limits of cells, outside and twice in one place count as
+    in the assignment; what is stored grows with points and cells, not with copies."""
+    draw, stored = random.Random(5), []
+    keep = A.materialize
+    monkeypatch.setattr(A, "materialize", lambda df, label: stored.append(keep(df, label)) or stored[-1])
+    cells = C.widen(C.build_grid(spark, 40, 30, SHIFTED, 0.0).drop("x0", "y0", "x1", "y1"), 0.75)
+    rows = [("ab"[k % 2], draw.choice([draw.uniform(-1, 6), 0.5 + draw.randint(0, 40) / 10 - 0.75]),
+             draw.choice([draw.uniform(-1, 5), 1.75, 4.75])) for k in range(1500)]
+    points = spark.createDataFrame(rows + rows[:50] + [("a", None, 1.0)], "batch string, x double, y double")
+    copies = assign_points(points, cells)
+    got = A.count_points(points, cells, ("batch",))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, copies.groupBy("pid", "batch").count().collect()))
+    assert sum(df.count() for df in stored) < copies.count() / 4
+    whole = A.count_points(points, cells)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, copies.groupBy("pid").count().collect()))
