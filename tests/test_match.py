@@ -284,3 +284,26 @@ def test_few_points_between_sparse_nodes_go_through_all_levels(spark, monkeypatc
     got = {r.point_id: r.node_id for r in M.match_exhaustive(p, n).collect()}
     assert got == {i: min((math.sqrt((x - a) ** 2 + (y - b) ** 2), k) for k, a, b in nodes)[1] for _, i, x, y in points}
     assert sum(left) < 100
+
+
+def test_tiles_find_the_nearest_targets_across_their_borders_and_in_parts(spark, monkeypatch):
+    """Every probe gets the nearest targets of the 3 x 3 cells around it, ties
+    included and each once, as from measuring all pairs."""
+    from roadsnap.operators import tiles
+
+    monkeypatch.setattr(tiles, "PROBES", 40)
+    monkeypatch.setattr(tiles, "PAIRS", 30)
+    draw = random.Random(8)
+    spots = [(float(k), draw.randint(0, 280) / 4, draw.randint(0, 280) / 4) for k in range(900)]
+    seekers = [(k, draw.randint(100, 160) / 4, draw.randint(100, 160) / 4) for k in range(300)]
+    cell = lambda v: F.floor(v).cast("int")
+    apart = lambda x, y, t: ((x - t("tx")) ** 2 + (y - t("ty")) ** 2) ** 0.5
+    targets = spark.createDataFrame(spots, "id double, tx double, ty double").withColumn("_target", F.col("id").cast("long"))
+    targets = targets.select("*", cell("tx").alias("_tcx"), cell("ty").alias("_tcy"))
+    probes = spark.createDataFrame(seekers, "_pk long, x double, y double").select("*", cell("x").alias("_hx"), cell("y").alias("_hy"))
+    near = tiles.near_targets(probes, targets.union(targets), apart, 1e-9, "x", "y")
+    got = {r["_pk"]: sorted(t["id"] for t in r["_near"]) for r in near.collect()}
+    for k, x, y in seekers:
+        around = [(math.hypot(x - tx, y - ty), i) for i, tx, ty in spots if abs(int(tx) - int(x)) < 2 and abs(int(ty) - int(y)) < 2]
+        least = min(around, default=(0.0, 0))[0]
+        assert got[k] == sorted(i for d, i in around if d <= least + 1e-9)
